@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from reelgrid.functions.columns import decade
 from reelgrid.plans.staging import stg_movies, stg_theme_singles
 from reelgrid.schemas import FACT_TABLES
+from reelgrid.session import run_folder
 from reelgrid.sources.tables import load, load_raw
+from reelgrid.sources.warehouse import MAIN, Warehouse
 
 
 def kept_films(spark: SparkSession, root: str) -> DataFrame:
@@ -449,12 +451,16 @@ def film_profile_wide(
     )
 
 
-def film_profile_wide_frame(spark: SparkSession, root: str) -> DataFrame:
-    return film_profile_wide(
+def film_profile_wide_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the wide profile and write it as ``main.film_profile_wide`` for lookups."""
+    frame = film_profile_wide(
         kept_films(spark, root),
         stg_theme_singles(load_raw(spark, root, "themes"), load(spark, root, "theme_groups")),
         *[load(spark, root, t) for t in ("genres", "countries", "languages", "studios", "crew", "actors")],
     )
+    wh = Warehouse(spark, run_folder(spark, "film_profile_wide"))
+    wh.replace_table(frame, MAIN, "film_profile_wide")
+    return wh.table(MAIN, "film_profile_wide")
 
 
 def _list_sql(table: str, value: str, extra: str = "") -> str:
