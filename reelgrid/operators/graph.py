@@ -95,7 +95,7 @@ def distinct_neighbours(members: DataFrame) -> DataFrame:
 def pagerank(
     members: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-7,
+    tol: float = 1e-6,
     check_every: int = 5,
     max_rounds: int = 500,
 ) -> DataFrame:
@@ -106,11 +106,16 @@ def pagerank(
     same score c = ((1-d)/N) / (1 - d*n_iso/N), and the constant term of every item is
     exactly c, so the loop iterates r = c + d * A r only over items with edges and needs
     no global sum per round. Stops when the largest relative change of a round is below
-    ``tol``. Returns ``item, score`` (scores sum to 1).
+    ``tol``; the remaining error is then about ``tol * d / (1 - d)`` relative (under
+    1e-5 for the defaults). Returns ``item, score`` (scores sum to 1).
     """
     nodes = _checkpoint(members.select("item").distinct())
     edges = _checkpoint(distinct_neighbours(members))
     degree = _checkpoint(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
+    # Each edge carries the share 1/deg(src) of its source's score it passes on.
+    weighted = _checkpoint(
+        edges.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+    )
     n = nodes.count()
     n_linked = degree.count()
     n_iso = n - n_linked
@@ -118,27 +123,27 @@ def pagerank(
     total_deg = degree.agg(F.sum("deg")).first()[0] or 1
     linked_mass = 1.0 - n_iso * c
     # Start from the no-teleport solution (score proportional to degree) blended with c.
-    ranks = degree.select(
-        F.col("src").alias("item"), "deg",
+    ranks = _checkpoint(degree.select(
+        F.col("src").alias("item"),
         (F.lit(c) + F.lit(linked_mass - n_linked * c) * F.col("deg") / F.lit(total_deg)).alias("r"),
-    )
-    ranks = _checkpoint(ranks)
+    ))
     rounds = 0
     while True:
         prev = ranks
         for _ in range(check_every):
-            contrib = edges.join(
-                ranks.select(F.col("item").alias("src"), (F.col("r") / F.col("deg")).alias("share")), "src"
-            ).groupBy("dst").agg(F.sum("share").alias("s"))
-            ranks = ranks.select("item", "deg").join(
-                contrib.withColumnRenamed("dst", "item"), "item", "left"
-            ).select("item", "deg", (F.lit(c) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("r"))
+            # Every item with edges receives from its neighbours, so one join and one
+            # aggregate give the next scores of all linked items.
+            ranks = (
+                weighted.join(ranks.withColumnRenamed("item", "src"), "src")
+                .groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("s"))
+                .select(F.col("dst").alias("item"), (F.lit(c) + F.lit(damping) * F.col("s")).alias("r"))
+            )
             rounds += 1
         ranks = _checkpoint(ranks)
         delta = ranks.join(prev.select("item", F.col("r").alias("r0")), "item").agg(
             F.max(F.abs(F.col("r") - F.col("r0")) / F.col("r")).alias("d")
         ).first()["d"]
-        if delta is not None and delta < tol:
+        if delta is None or delta < tol:
             break
         if rounds >= max_rounds:
             raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")

@@ -16,28 +16,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.session import shared_root
 
-def word_shingles(text: Column, width: int = 3) -> Column:
-    """Distinct lower-cased ``width``-word shingles of ``text`` (words split on white space).
 
-    The word array is zipped with itself shifted by 1..width-1 words, so each text is
-    split a fixed number of times and the shingles are built in one linear pass.
+def words_of(text: Column) -> Column:
+    """Lower-cased words of ``text``, split on (Unicode) white space."""
+    return F.split(F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", "")), r"(?U)\s+")
+
+
+def shingles_of(words: Column, width: int = 3) -> Column:
+    """Distinct ``width``-word shingles of a word array with at least ``width`` words.
+
+    The array is zipped with itself shifted by 1..width-1 words, so the shingles are built
+    in one linear pass. Pass a column that holds the words, not the split expression, so
+    the text is not split again for every shifted copy.
     """
-    words = F.split(F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", "")), r"(?U)\s+")
-    n = F.size(words) - (width - 1)
-    shifted = [F.slice(words, k + 1, F.greatest(n, F.lit(1))).alias(f"w{k}") for k in range(width)]
-    zipped = F.arrays_zip(*shifted)
-    shingles = F.array_distinct(F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"w{k}"] for k in range(width)])))
-    return F.when(n >= 1, shingles).otherwise(F.array().cast("array<string>"))
+    n = F.greatest(F.size(words) - (width - 1), F.lit(1))
+    shifted = [F.slice(words, k + 1, n).alias(f"w{k}") for k in range(width)]
+    return F.array_distinct(
+        F.transform(F.arrays_zip(*shifted), lambda z: F.concat_ws(" ", *[z[f"w{k}"] for k in range(width)]))
+    )
+
+
+def word_shingles(df: DataFrame, key: str, text: str, width: int = 3) -> DataFrame:
+    """``(k, sh)``: the distinct word shingles of each text with at least ``width`` words."""
+    words = df.select(F.col(key).alias("k"), words_of(F.col(text)).alias("__words"))
+    return words.where(F.size("__words") >= width).select("k", shingles_of(F.col("__words"), width).alias("sh"))
 
 
 def minhash_bands(sets: DataFrame, key: str, shingles: str, bands: int, rows: int) -> DataFrame:
     """``(key, band, bkey)``: per set, ``bands`` band keys, each the hash of ``rows``
     MinHash values. Shingles are exploded once and all minima are taken in one grouped
     aggregate of 64-bit hashes, which combines map-side even for very long texts."""
-    exploded = sets.select(key, F.explode(shingles).alias("__s"))
+    exploded = sets.select(key, F.explode(shingles).alias("__s")).select(key, F.xxhash64("__s").alias("__h"))
     mins = exploded.groupBy(key).agg(
-        *[F.min(F.xxhash64(F.lit(i), F.col("__s"))).alias(f"__m{i}") for i in range(bands * rows)]
+        *[F.min(F.xxhash64(F.lit(i), F.col("__h"))).alias(f"__m{i}") for i in range(bands * rows)]
     )
     keys = F.array(*[
         F.xxhash64(F.lit(b), *[F.col(f"__m{i}") for i in range(b * rows, (b + 1) * rows)]) for b in range(bands)
@@ -52,19 +65,19 @@ def jaccard(a: Column, b: Column) -> Column:
 
 def near_duplicate_pairs(
     docs: DataFrame, key: str, text: str, min_similarity: float = 0.7, width: int = 3,
-    bands: int = 20, rows: int = 5,
+    bands: int = 16, rows: int = 4,
 ) -> DataFrame:
     """Pairs ``key_a < key_b`` of different keys whose texts' shingle sets have Jaccard
     similarity at least ``min_similarity``; one row per pair with its highest similarity.
 
     Texts with fewer than ``width`` words are ignored.
     """
-    sh = docs.select(F.col(key).alias("k"), word_shingles(F.col(text), width).alias("sh")).where(
-        F.size("sh") > 0
-    )
-    sh = sh.withColumn("set_key", F.sha2(F.concat_ws("\n", F.array_sort("sh")), 256))
+    shared_root(docs.sparkSession)
+    sh = word_shingles(docs, key, text, width)
+    # Written once to the checkpoint folder: both the members and the sets read it.
+    sh = sh.withColumn("set_key", F.sha2(F.concat_ws("\n", F.array_sort("sh")), 256)).checkpoint(eager=True)
     members = sh.select("k", "set_key").distinct()
-    sets = sh.groupBy("set_key").agg(F.first("sh").alias("sh"))
+    sets = sh.groupBy("set_key").agg(F.first("sh").alias("sh")).checkpoint(eager=True)
     banded = minhash_bands(sets, "set_key", "sh", bands, rows)
     cand = (
         banded.alias("x").join(banded.alias("y"), ["band", "bkey"])

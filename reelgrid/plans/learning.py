@@ -11,6 +11,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgrid.operators.relational import broadcast_if_small
+
 from reelgrid.operators.similarity import near_duplicate_pairs
 from reelgrid.plans.films import kept_films
 from reelgrid.plans.staging import stg_theme_singles, stg_themes
@@ -122,8 +124,8 @@ def theme_group_suggestions(themes: DataFrame, groups: DataFrame) -> DataFrame:
     """
     per_value = themes.groupBy("theme").agg(F.count(F.lit(1)).alias("n_rows"))
     lookup = groups.select(F.col("theme").alias("__lk"), "theme_group")
-    missing = per_value.join(F.broadcast(lookup.select("__lk")), per_value["theme"] == F.col("__lk"), "left_anti")
-    mapped = per_value.join(F.broadcast(lookup), per_value["theme"] == F.col("__lk")).select(
+    missing = per_value.join(broadcast_if_small(lookup.select("__lk")), per_value["theme"] == F.col("__lk"), "left_anti")
+    mapped = per_value.join(broadcast_if_small(lookup), per_value["theme"] == F.col("__lk")).select(
         "theme", "theme_group", F.col("n_rows").cast("double").alias("weight"))
     labels = sorted(r.theme_group for r in groups.select("theme_group").distinct().collect())
     label_of = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("theme_group")) - 1
@@ -144,7 +146,7 @@ def theme_group_suggestions(themes: DataFrame, groups: DataFrame) -> DataFrame:
         .agg(F.count_distinct("theme_group").alias("__k"), F.min("theme_group").alias("__fix"))
         .where(F.col("__k") == 1).select("__norm", "__fix")
     )
-    cand = missing.join(F.broadcast(fixes), F.lower(F.trim(missing["theme"])) == F.col("__norm"), "left")
+    cand = missing.join(broadcast_if_small(fixes), F.lower(F.trim(missing["theme"])) == F.col("__norm"), "left")
     scored = model.transform(cand.select(
         F.coalesce(F.col("theme"), F.lit("")).alias("theme"), F.col("theme").alias("orig_theme"), "n_rows", "__fix"))
     predicted = F.element_at(F.array(*[F.lit(v) for v in labels]), F.col("prediction").cast("int") + 1)
