@@ -401,12 +401,13 @@ def approx_runtime_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_runtime_quantiles(stg_movies(load_raw(spark, root, "movies")))
 
 
-def approx_films_by_country(countries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per production country (NULL its own): approximate distinct films (HyperLogLog++)."""
+def approx_films_by_country(countries: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per production country (NULL its own): approximate distinct films from mergeable
+    HLL sketches (about 0.8% error at lg_k 14, exact for small sets)."""
     return (
         countries.where(F.col("id").isNotNull())
         .groupBy("country")
-        .agg(F.approx_count_distinct("id", rsd).alias("n_films"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("n_films"))
     )
 
 

@@ -302,14 +302,20 @@ def person_name_variants_job(spark: SparkSession, root: str) -> DataFrame:
     return person_name_variants(load(spark, root, "actors"), load(spark, root, "crew"))
 
 
-def approx_distinct_people_by_year(films: DataFrame, actors: DataFrame, crew: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per release year of kept films: approximate distinct performers and crew names
-    (HyperLogLog++ sketches, merged across partitions); 0 when a year has none."""
+def approx_distinct_people_by_year(films: DataFrame, actors: DataFrame, crew: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per release year of kept films: approximate distinct performers and crew names; 0
+    when a year has none.
+
+    HLL sketches (``hll_sketch_agg``, 2^lg_k buckets, about 0.8% error at lg_k 14) are
+    built per partition and merged, so no (year, name) shuffle is needed; small sets are
+    held as exact coupon lists, so small years are counted exactly.
+    """
     fd = films.select("id", "date")
 
     def per_year(people: DataFrame, out: str) -> DataFrame:
         named = people.where(F.col("id").isNotNull() & is_person("name")).select("id", "name")
-        return named.join(fd, "id").groupBy("date").agg(F.approx_count_distinct("name", rsd).alias(out))
+        return named.join(fd, "id").groupBy("date").agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_k)).alias(out))
 
     years = fd.select("date").distinct()
     out = years.join(per_year(actors, "n_actors"), "date", "left").join(per_year(crew, "n_crew"), "date", "left")
