@@ -59,71 +59,133 @@ def read_ingested(spark: SparkSession, sink: str, part: str = "ok") -> DataFrame
 
 # --- merge into RAW movies ----------------------------------------------------------------
 
+FEED_ROW_COLUMNS = ("id", "name", "date", "tagline", "description", "minute", "rating", "source_file", "line_no")
+FEED_ROW_SCHEMA = (
+    "id bigint, name string, date int, tagline string, description string, minute bigint, rating float, "
+    "source_file string, line_no bigint"
+)
+POSITION_STATE_SCHEMA = "source_file string, line_no long"
+
+
+def newest_feed_row(key, chunks, state):
+    """Per film id: emit this batch's newest export row if it is newer, in (source_file,
+    line_no) order, than the row already applied for the id, and remember its position.
+    Rows are read in chunks and only the newest is kept, so memory stays bounded."""
+    import pandas as pd
+
+    best = None
+    for pdf in chunks:
+        if not len(pdf):
+            continue
+        top = pdf.sort_values(["source_file", "line_no"]).iloc[-1]
+        if best is None or (top["source_file"], top["line_no"]) > (best["source_file"], best["line_no"]):
+            best = top
+    if best is None:
+        return
+    if state.exists and (best["source_file"], int(best["line_no"])) <= tuple(state.get):
+        return
+    state.update((best["source_file"], int(best["line_no"])))
+    yield pd.DataFrame([best[list(FEED_ROW_COLUMNS)].to_dict()])
+
+
 def start_feed_upsert(
     spark: SparkSession, landing: str, initial_movies: DataFrame, state_root: str, checkpoint: str,
     max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge each batch's accepted rows into RAW movies by id.
-
-    The applied export position (source_file, line_no) of every fed id is kept next to the
-    table, so a row older than what an id already holds never replaces it, whatever the
-    order in which files arrive.
+    """Merge each batch's accepted export rows into RAW movies by id.
+
+    The applied export position of every fed id is kept in Spark's state store
+    (``applyInPandasWithState`` keyed by id), so a row older than what an id already holds
+    never replaces it, whatever the order in which files arrive. Each batch appends only
+    its winning rows to an override log keyed by batch id (replays overwrite their own
+    batch), and the table is read as the base with every logged id replaced by its newest
+    logged row (merge on read). ``compact_feed_upsert`` folds the log into a new base.
+    ``initial_movies`` is the base until the first compaction.
     """
     versions = BatchVersions(state_root)
-    initial = as_raw_movies(initial_movies)
+    ok = accepted(validate_feed(feed_stream(spark, landing, max_files))).where(F.col("id").isNotNull())
+    winners = ok.select(*FEED_ROW_COLUMNS).groupBy("id").applyInPandasWithState(
+        newest_feed_row, FEED_ROW_SCHEMA, POSITION_STATE_SCHEMA, "append", "NoTimeout"
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         if versions.is_committed(s, batch_id):
             return
-        prev = versions.latest_before(s, batch_id)
-        if prev is None:
-            movies = initial
-            applied = s.createDataFrame([], "id bigint, source_file string, line_no bigint")
-        else:
-            movies = versions.read(s, "movies", prev)
-            applied = versions.read(s, "applied", prev)
-        incoming = latest_feed_rows(accepted(validate_feed(batch)))
-        held = applied.select("id", F.col("source_file").alias("__sf"), F.col("line_no").alias("__ln"))
-        winners = incoming.join(held, "id", "left").where(
-            F.col("__sf").isNull()
-            | (F.struct("source_file", "line_no") > F.struct(F.col("__sf"), F.col("__ln")))
-        ).drop("__sf", "__ln")
-        winners = winners.persist()
-        new_movies = movies.join(winners.select("id"), "id", "left_anti").unionByName(as_raw_movies(winners))
-        new_applied = applied.join(winners.select("id"), "id", "left_anti").unionByName(
-            winners.select("id", "source_file", "line_no")
-        )
-        versions.write(new_movies, "movies", batch_id)
-        versions.write(new_applied, "applied", batch_id)
+        versions.write(batch, "overrides", batch_id)
         versions.commit(s, batch_id)
-        winners.unpersist()
 
-    return _start(feed_stream(spark, landing, max_files), handle, checkpoint, available_now, "feed_upsert")
+    return _start(winners, handle, checkpoint, available_now, "feed_upsert")
+
+
+def _bases(spark: SparkSession, state_root: str) -> list[int]:
+    return BatchVersions(f"{state_root}/_bases").committed(spark)
 
 
 def current_movies(spark: SparkSession, state_root: str, initial_movies: DataFrame) -> DataFrame:
+    """RAW movies as of the last committed batch: the newest base with the logged rows of
+    later batches merged in by id."""
+    versions = BatchVersions(state_root)
+    bases = _bases(spark, state_root)
+    base_batch = bases[-1] if bases else -1
+    base = as_raw_movies(initial_movies) if base_batch < 0 else versions.read(spark, "base", base_batch)
+    logged = [b for b in versions.committed(spark) if b > base_batch]
+    if not logged:
+        return base
+    overrides = spark.read.parquet(*[versions.path("overrides", b) for b in logged])
+    newest = latest_feed_rows(overrides)
+    return base.join(newest.select("id"), "id", "left_anti").unionByName(as_raw_movies(newest))
+
+
+def compact_feed_upsert(spark: SparkSession, state_root: str, initial_movies: DataFrame) -> int | None:
+    """Write the current table as a new base at the last committed batch, so later reads
+    merge only newer overrides. Returns that batch id (None when nothing was applied)."""
     versions = BatchVersions(state_root)
     last = versions.latest_before(spark)
-    return as_raw_movies(initial_movies) if last is None else versions.read(spark, "movies", last)
+    if last is None:
+        return None
+    versions.write(current_movies(spark, state_root, initial_movies), "base", last)
+    BatchVersions(f"{state_root}/_bases").commit(spark, last)
+    return last
 
 
 # --- year-and-theme counts with retraction -----------------------------------------------
 
 MART_STATE_SCHEMA = "date bigint, theme string, cnt_movies bigint, sum_minute bigint, cnt_movies_w_length bigint"
-FILM_STATE_SCHEMA = "id bigint, n_rows bigint, date bigint, minute bigint"
-
-
-def _contribution(films: DataFrame, singles: DataFrame, sign: int, max_year: int) -> DataFrame:
-    """Signed mart contribution of film state rows that are counted (seen exactly once,
-    with a known year up to ``max_year``)."""
-    counted = films.where((F.col("n_rows") == 1) & F.col("date").isNotNull() & (F.col("date") <= max_year))
-    joined = counted.join(singles, "id", "left")
-    return joined.select(
-        "date", "theme", F.lit(sign).cast("bigint").alias("cnt_movies"),
-        (F.coalesce(F.col("minute"), F.lit(0)) * sign).alias("sum_minute"),
-        F.when(F.col("minute").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("cnt_movies_w_length"),
-    )
+FILM_DELTA_SCHEMA = "id bigint, date bigint, minute bigint, sign int"
+FILM_STATE_SCHEMA = "n_rows long, date long, minute long"
+
+
+def film_count_deltas(key, chunks, state):
+    """Per film id: fold this batch's rows into the id's state and emit signed deltas.
+
+    The state holds how many rows the id has had and, while that is one, the row's year and
+    length. A film counted before is retracted (sign -1) once a second row arrives; a film
+    whose first and only row arrives is added (sign +1). The group's rows are read in
+    chunks, so an id with very many rows never has to fit in memory at once.
+    """
+    import pandas as pd
+
+    if state.exists:
+        n_old, d_old, m_old = state.get
+    else:
+        n_old, d_old, m_old = 0, None, None
+    k, first = 0, None
+    for pdf in chunks:
+        if first is None and len(pdf):
+            first = (pdf["date"].iloc[0], pdf["minute"].iloc[0])
+        k += len(pdf)
+    n_new = n_old + k
+    # A group is only called when rows arrive, so n_new == 1 means this is the id's first row.
+    d_new, m_new = first if n_new == 1 else (None, None)
+    state.update((n_new, None if pd.isna(d_new) else int(d_new), None if pd.isna(m_new) else int(m_new)))
+    rows = []
+    if n_old == 1 and n_new != 1:
+        rows.append((key[0], d_old, m_old, -1))
+    if n_new == 1 and n_old == 0:
+        rows.append((key[0], d_new, m_new, 1))
+    out = pd.DataFrame(rows, columns=["id", "date", "minute", "sign"])
+    yield out.astype({"id": "Int64", "date": "Int64", "minute": "Int64", "sign": "int32"})
 
 
 def start_year_theme_counts(
@@ -132,56 +194,39 @@ def start_year_theme_counts(
 ) -> StreamingQuery:
     """Maintain the flagship year-and-theme counts while RAW movies rows stream in.
 
-    Per film id the state keeps how many rows have arrived and, while that is one, the
-    row's year and length. A batch updates the state of its ids and turns each change into
-    a signed delta: a film counted before is retracted when a second row with its id
-    arrives (a repeated id drops every copy). Only the changed ids are joined to the
-    static theme picks; the mart is updated by summing deltas.
+    Per-film state lives in Spark's state store (``applyInPandasWithState`` keyed by id,
+    checkpointed with the stream), so each batch touches only the ids it carries. The
+    emitted deltas are joined to the static theme picks and summed into the mart, which is
+    small (years x groups) and kept as per-batch committed versions for exactly-once replay.
     """
     versions = BatchVersions(state_root)
     picks = singles.select("id", "theme")
+    rows = feed_stream(spark, landing, max_files, schema=RAW_MOVIES_SCHEMA).select("id", "date", "minute")
+    deltas = rows.groupBy("id").applyInPandasWithState(
+        film_count_deltas, FILM_DELTA_SCHEMA, FILM_STATE_SCHEMA, "append", "NoTimeout"
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         if versions.is_committed(s, batch_id):
             return
         prev = versions.latest_before(s, batch_id)
-        if prev is None:
-            films = s.createDataFrame([], FILM_STATE_SCHEMA)
-            mart = s.createDataFrame([], MART_STATE_SCHEMA)
-        else:
-            films = versions.read(s, "films", prev)
-            mart = versions.read(s, "mart", prev)
-        arrived = batch.select(F.col("id").cast("bigint"), F.col("date").cast("bigint"),
-                               F.col("minute").cast("bigint")).groupBy("id").agg(
-            F.count(F.lit(1)).alias("k"), F.first("date").alias("d"), F.first("minute").alias("m"))
-        arrived = arrived.persist()
-        keys = arrived.select(F.col("id").alias("__id"))
-        touched_old = films.join(keys, F.col("id").eqNullSafe(F.col("__id")), "left_semi")
-        merged = arrived.join(
-            touched_old.select(F.col("id").alias("__oid"), F.col("n_rows").alias("__n"), F.col("date").alias("__d"),
-                               F.col("minute").alias("__m")),
-            F.col("id").eqNullSafe(F.col("__oid")), "left",
-        )
-        n_new = F.coalesce(F.col("__n"), F.lit(0)) + F.col("k")
-        touched_new = merged.select(
-            "id", n_new.alias("n_rows"),
-            F.when(n_new == 1, F.col("d")).alias("date"), F.when(n_new == 1, F.col("m")).alias("minute"),
+        mart = s.createDataFrame([], MART_STATE_SCHEMA) if prev is None else versions.read(s, "mart", prev)
+        counted = batch.where(F.col("date").isNotNull() & (F.col("date") <= max_year))
+        delta = counted.join(picks, "id", "left").select(
+            "date", "theme", F.col("sign").cast("bigint").alias("cnt_movies"),
+            (F.coalesce(F.col("minute"), F.lit(0)) * F.col("sign")).alias("sum_minute"),
+            F.when(F.col("minute").isNotNull(), F.col("sign")).otherwise(F.lit(0)).cast("bigint")
+            .alias("cnt_movies_w_length"),
         )
-        delta = _contribution(touched_old, picks, -1, max_year).unionByName(
-            _contribution(touched_new, picks, 1, max_year))
         new_mart = mart.unionByName(delta).groupBy("date", "theme").agg(
             F.sum("cnt_movies").alias("cnt_movies"), F.sum("sum_minute").alias("sum_minute"),
             F.sum("cnt_movies_w_length").alias("cnt_movies_w_length"),
         ).where(F.col("cnt_movies") > 0)
-        untouched = films.join(keys, F.col("id").eqNullSafe(F.col("__id")), "left_anti")
-        versions.write(untouched.unionByName(touched_new), "films", batch_id)
-        versions.write(new_mart, "mart", batch_id)
+        versions.write(new_mart.coalesce(1), "mart", batch_id)
         versions.commit(s, batch_id)
-        arrived.unpersist()
 
-    stream = feed_stream(spark, landing, max_files, schema=RAW_MOVIES_SCHEMA)
-    return _start(stream, handle, checkpoint, available_now, "year_theme_counts")
+    return _start(deltas, handle, checkpoint, available_now, "year_theme_counts")
 
 
 def current_year_theme_counts(spark: SparkSession, state_root: str) -> DataFrame:

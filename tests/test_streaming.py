@@ -54,8 +54,10 @@ def test_feed_upsert_in_any_order_equals_batch_merge(spark, sf01, scratch):
     _land(spark, sf01, landing, names[3:])
     sfeed.start_feed_upsert(spark, landing, initial, state, ck, max_files=1).awaitTermination()
     ok = feed.accepted(feed.validate_feed(load(spark, sf01, "movie_feed")))
-    expected = feed.merge_feed(initial, ok)
-    assert_same_rows(sfeed.current_movies(spark, state, initial), expected.collect(), "stream upsert")
+    expected = feed.merge_feed(initial, ok).collect()
+    assert_same_rows(sfeed.current_movies(spark, state, initial), expected, "stream upsert")
+    assert sfeed.compact_feed_upsert(spark, state, initial) is not None
+    assert_same_rows(sfeed.current_movies(spark, state, initial), expected, "after compaction")
 
 
 def test_year_theme_counts_retract_repeated_ids(spark, sf01, odd, scratch):
