@@ -28,23 +28,27 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def connected_components(members: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of the items of ``members`` (columns ``item``, ``grp``).
 
-    Min-label propagation: every item starts with its own value as label; each round a
-    group takes the smallest label of its items and each item the smallest label of its
-    groups. When no label changes, the label is the smallest item of the component.
-    Returns ``item, component``.
+    Min-label propagation with pointer jumping: every item starts with its own value as
+    label; each round a group takes the smallest label of its items, each item the smallest
+    label of its groups, and then the label of its label (labels are items of the same
+    component, so this shortcut is safe and halves label chains). When no label changes,
+    the label is the smallest item of the component. Returns ``item, component``.
     """
-    edges = members.select("item", "grp").distinct()
-    edges = _checkpoint(edges)
+    edges = _checkpoint(members.select("item", "grp").distinct())
     labels = _checkpoint(edges.select("item").distinct().withColumn("label", F.col("item")))
     for _ in range(max_rounds):
         grp_label = edges.join(labels, "item").groupBy("grp").agg(F.min("label").alias("glabel"))
         item_best = edges.join(grp_label, "grp").groupBy("item").agg(F.min("glabel").alias("best"))
-        new = labels.join(item_best, "item", "left").select(
-            "item",
-            F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
-            (F.col("best") < F.col("label")).alias("__changed"),
+        stepped = labels.join(item_best, "item", "left").select(
+            "item", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
+            F.col("label").alias("__old"),
+        )
+        hop = stepped.select(F.col("item").alias("__via"), F.col("label").alias("__via_label"))
+        jumped = stepped.join(hop, stepped["label"] == hop["__via"], "left").select(
+            "item", F.least(F.col("label"), F.coalesce(F.col("__via_label"), F.col("label"))).alias("label"),
+            "__old",
         )
-        new = _checkpoint(new)
+        new = _checkpoint(jumped.withColumn("__changed", F.col("label") < F.col("__old")).drop("__old"))
         changed = new.where(F.col("__changed")).limit(1).count()
         labels = new.drop("__changed")
         if changed == 0:
