@@ -156,6 +156,10 @@ FILM_DELTA_SCHEMA = "id bigint, date bigint, minute bigint, sign int"
 FILM_STATE_SCHEMA = "n_rows long, date long, minute long"
 
 
+def _int_or_none(value):
+    return None if value is None or value != value else int(value)
+
+
 def film_count_deltas(key, chunks, state):
     """Per film id: fold this batch's rows into the id's state and emit signed deltas.
 
@@ -166,26 +170,20 @@ def film_count_deltas(key, chunks, state):
     """
     import pandas as pd
 
-    if state.exists:
-        n_old, d_old, m_old = state.get
-    else:
-        n_old, d_old, m_old = 0, None, None
+    n_old, d_old, m_old = state.get if state.exists else (0, None, None)
     k, first = 0, None
     for pdf in chunks:
         if first is None and len(pdf):
-            first = (pdf["date"].iloc[0], pdf["minute"].iloc[0])
+            first = (_int_or_none(pdf["date"].iat[0]), _int_or_none(pdf["minute"].iat[0]))
         k += len(pdf)
     n_new = n_old + k
     # A group is only called when rows arrive, so n_new == 1 means this is the id's first row.
     d_new, m_new = first if n_new == 1 else (None, None)
-    state.update((n_new, None if pd.isna(d_new) else int(d_new), None if pd.isna(m_new) else int(m_new)))
-    rows = []
+    state.update((n_new, d_new, m_new))
     if n_old == 1 and n_new != 1:
-        rows.append((key[0], d_old, m_old, -1))
-    if n_new == 1 and n_old == 0:
-        rows.append((key[0], d_new, m_new, 1))
-    out = pd.DataFrame(rows, columns=["id", "date", "minute", "sign"])
-    yield out.astype({"id": "Int64", "date": "Int64", "minute": "Int64", "sign": "int32"})
+        yield pd.DataFrame({"id": [key[0]], "date": [d_old], "minute": [m_old], "sign": [-1]})
+    elif n_new == 1:
+        yield pd.DataFrame({"id": [key[0]], "date": [d_new], "minute": [m_new], "sign": [1]})
 
 
 def start_year_theme_counts(
