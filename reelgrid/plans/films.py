@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrid.functions.columns import decade
+from reelgrid.operators.pairs import pair_counts
 from reelgrid.plans.staging import stg_movies, stg_theme_singles
 from reelgrid.schemas import FACT_TABLES
 from reelgrid.session import run_folder
@@ -479,3 +480,48 @@ FILM_PROFILE_WIDE_SQL = (
     f"{_list_sql('actors', 'name')} AS \"cast\" "
     "FROM stg_movies m LEFT JOIN stg_theme_singles t ON m.id = t.id WHERE m.id IS NOT NULL"
 )
+
+
+# --- distribution and co-production ------------------------------------------------------
+
+def studio_coproduction_pairs(studios: DataFrame, min_films: int = 2) -> DataFrame:
+    """Unordered pairs of production companies credited together on at least ``min_films``
+    distinct films (exact names; empty and NULL studios ignored)."""
+    rows = studios.where(F.col("id").isNotNull() & F.col("studio").isNotNull() & (F.col("studio") != ""))
+    pairs = pair_counts(rows.select(F.col("id").alias("grp"), F.col("studio").alias("item")), min_support=min_films)
+    return pairs.select(F.col("item_a").alias("studio_a"), F.col("item_b").alias("studio_b"),
+                        F.col("shared").alias("n_films"))
+
+
+def studio_coproduction_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    return studio_coproduction_pairs(load(spark, root, "studios"))
+
+
+STUDIO_COPRODUCTION_PAIRS_SQL = """
+WITH s AS (SELECT DISTINCT studio, id FROM studios WHERE id IS NOT NULL AND studio IS NOT NULL AND studio <> '')
+SELECT x.studio AS studio_a, y.studio AS studio_b, count(*) AS n_films
+FROM s x JOIN s y ON x.id = y.id AND x.studio < y.studio GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+
+def release_lag_by_country(releases: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per release country: films released there, and the approximate median and 90th
+    percentile of days from a film's first release anywhere to its first release in that
+    country (0 where the country had the first release).
+
+    Per-film first dates are aggregated before the join, so the join sees one row per
+    (film, country) and one per film; the quantiles are mergeable sketches per country.
+    """
+    dated = dated_releases(releases)
+    first_anywhere = dated.groupBy("id").agg(F.min("date").alias("__first"))
+    first_here = dated.groupBy("id", "country").agg(F.min("date").alias("__here"))
+    lag = first_here.join(first_anywhere, "id").select("country", F.datediff("__here", "__first").alias("lag_days"))
+    q = F.percentile_approx("lag_days", [0.5, 0.9], accuracy)
+    return lag.groupBy("country").agg(F.count(F.lit(1)).alias("n_films"), q.alias("__q")).select(
+        "country", "n_films", F.col("__q")[0].cast("int").alias("p50_lag_days"),
+        F.col("__q")[1].cast("int").alias("p90_lag_days"),
+    )
+
+
+def release_lag_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    return release_lag_by_country(load(spark, root, "releases"))

@@ -28,6 +28,7 @@ CASES = {
     "runtime_distribution": (films.runtime_distribution_job, m(films.RUNTIME_DISTRIBUTION_SQL)),
     "rating_histogram_by_decade": (films.rating_histogram_by_decade_job, m(films.RATING_HISTOGRAM_BY_DECADE_SQL)),
     "film_profile_wide": (films.film_profile_wide_job, m(films.FILM_PROFILE_WIDE_SQL)),
+    "studio_coproduction_pairs": (films.studio_coproduction_pairs_job, films.STUDIO_COPRODUCTION_PAIRS_SQL),
     "top_actors_by_film_count": (people.top_actors_by_film_count_job, people.TOP_ACTORS_BY_FILM_COUNT_SQL),
     "top_actors_per_decade": (people.top_actors_per_decade_job, m(people.TOP_ACTORS_PER_DECADE_SQL)),
     "director_summary": (people.director_summary_job, m(people.DIRECTOR_SUMMARY_SQL)),
@@ -88,3 +89,24 @@ def test_person_name_variants(spark, sf01):
         s AS (SELECT name, count(*) AS c FROM n WHERE name IS NOT NULL AND name <> '' GROUP BY name)
         SELECT lower(trim(name)) AS k, list_sort(list(name)), sum(c) FROM s GROUP BY 1 HAVING count(*) >= 2"""
     assert_same_rows(people.person_name_variants_job(spark, sf01), duck(sf01, sql), "name variants")
+
+
+def test_release_lag_quantiles_within_rank_bounds(spark, sf01):
+    sql = """
+        WITH d AS (SELECT * FROM releases WHERE id IS NOT NULL AND date IS NOT NULL),
+        f AS (SELECT id, min(date) AS first FROM d GROUP BY id),
+        h AS (SELECT id, country, min(date) AS here FROM d GROUP BY id, country)
+        SELECT h.country, CAST(h.here - f.first AS INTEGER) FROM h JOIN f ON h.id = f.id"""
+    lags = {}
+    for country, lag in duck(sf01, sql):
+        lags.setdefault(country, []).append(lag)
+    got = films.release_lag_by_country_job(spark, sf01).collect()
+    assert {r.country for r in got} == set(lags)
+    for r in got:
+        values = sorted(lags[r.country])
+        n = len(values)
+        assert r.n_films == n
+        for q, v in ((0.5, r.p50_lag_days), (0.9, r.p90_lag_days)):
+            target = -(-q * n // 1)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(ranks) <= target + 0.01 * n + 1 and max(ranks) >= target - 0.01 * n - 1
