@@ -34,13 +34,17 @@ def build_session(master: str | None = None, app_name: str = "reelgrid", **conf:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, taken from ``spark.checkpoint.dir``.
 
-    When the session names no checkpoint folder (a laptop or a unit test), a fresh local
-    folder is created and registered as the checkpoint folder, so ``checkpoint()`` works.
+    When the session names no checkpoint folder and runs in local mode (a laptop or a unit
+    test), a fresh local folder is created and registered as the checkpoint folder, so
+    ``checkpoint()`` works. On a cluster a machine-local folder would be unreachable from
+    other executors, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="reelgrid-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
