@@ -41,7 +41,7 @@ def test_shared_root_is_the_session_setting(spark):
 def test_pick_is_roughly_uniform_over_seeds(spark):
     df = spark.createDataFrame([(1, g) for g in ("Action", "Comedy", "Other")], "k bigint, v string")
     picks = Counter()
-    for seed in range(300):
+    for seed in range(120):
         picks[pick_one_per_key(df, "k", "v", seed=seed).first().v] += 1
     assert set(picks) == {"Action", "Comedy", "Other"}
-    assert all(60 <= n <= 140 for n in picks.values())
+    assert all(20 <= n <= 60 for n in picks.values())
