@@ -418,38 +418,45 @@ def approx_films_by_country_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- wide profile ------------------------------------------------------------------------
 
-def _sorted_values(df: DataFrame, value: str, out: str, where=None) -> DataFrame:
-    src = df.where(F.col("id").isNotNull() & F.col(value).isNotNull())
-    if where is not None:
-        src = src.where(where)
-    return (
-        src.select("id", value).distinct()
-        .groupBy("id").agg(F.array_sort(F.collect_list(value)).alias(out))
-    )
-
-
 def film_profile_wide(
     films: DataFrame, singles: DataFrame, genres: DataFrame, countries: DataFrame,
     languages: DataFrame, studios: DataFrame, crew: DataFrame, actors: DataFrame,
 ) -> DataFrame:
     """One row per kept film with its picked theme group and sorted distinct lists of its
-    genres, countries, languages, studios, directors and cast (empty list when none)."""
-    lists = [
-        _sorted_values(genres, "genre", "genres"),
-        _sorted_values(countries, "country", "countries"),
-        _sorted_values(languages, "language", "languages"),
-        _sorted_values(studios, "studio", "studios"),
-        _sorted_values(crew, "name", "directors", F.col("role") == "Director"),
-        _sorted_values(actors, "name", "cast"),
+    genres, countries, languages, studios, directors and cast (empty list when none).
+
+    The six sources are tagged and unioned into one (id, tag, value) stream, made distinct
+    and folded per id with one conditional list per tag: one aggregation and one join
+    instead of six of each.
+    """
+    sources = [
+        ("genres", genres, "genre", None),
+        ("countries", countries, "country", None),
+        ("languages", languages, "language", None),
+        ("studios", studios, "studio", None),
+        ("directors", crew, "name", F.col("role") == "Director"),
+        ("cast", actors, "name", None),
     ]
-    out = films.select("id", "name", "date", "minute", "rating").join(singles.select("id", "theme"), "id", "left")
-    for frame in lists:
-        out = out.join(frame, "id", "left")
+    tagged = None
+    for i, (_, df, value, where) in enumerate(sources):
+        src = df.where(F.col("id").isNotNull() & F.col(value).isNotNull())
+        if where is not None:
+            src = src.where(where)
+        part = src.select("id", F.lit(i).alias("tag"), F.col(value).alias("value"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    lists = tagged.distinct().groupBy("id").agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("tag") == i, F.col("value")))).alias(name)
+        for i, (name, *_rest) in enumerate(sources)
+    ])
+    out = (
+        films.select("id", "name", "date", "minute", "rating")
+        .join(singles.select("id", "theme"), "id", "left")
+        .join(lists, "id", "left")
+    )
     empty = F.array().cast("array<string>")
-    cols = ["genres", "countries", "languages", "studios", "directors", "cast"]
     return out.select(
         "id", "name", "date", "minute", "rating", "theme",
-        *[F.coalesce(F.col(c), empty).alias(c) for c in cols],
+        *[F.coalesce(F.col(name), empty).alias(name) for name, *_rest in sources],
     )
 
 
