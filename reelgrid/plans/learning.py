@@ -4,11 +4,9 @@ suggestions for theme texts the lookup misses. All training and scoring run on S
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgrid.operators.relational import broadcast_if_small
@@ -117,47 +115,54 @@ def theme_group_suggestions(themes: DataFrame, groups: DataFrame) -> DataFrame:
     """For each theme value of ``themes`` that misses the lookup: its rows, and a suggested
     group with a confidence and the method that produced it.
 
-    ``normalized_match``: the value equals exactly one lookup group's theme after trimming
-    and lower-casing. ``model``: a naive Bayes model over word unigrams and bigrams,
-    trained on the mapped themes weighted by how many theme rows use them. Blank values get
-    no suggestion (``blank``).
+    ``normalized_match``: the value equals the themes of exactly one lookup group after
+    trimming and lower-casing (confidence 1). ``co_occurrence``: learned from the mapped
+    themes of the same films - each film's mapped themes are first folded into group counts
+    (at most one row per film and group), joined to the film's missing themes, and summed per
+    missing value; the group with the most co-occurring mapped themes wins (ties by name),
+    with its share of those themes as confidence. ``no_evidence`` when the value's films have
+    no mapped themes, ``blank`` for NULL or empty values; both get no group.
     """
+    rows = themes.where(F.col("id").isNotNull()).select("id", "theme").distinct()
+    lookup = broadcast_if_small(groups.select(F.col("theme").alias("__lk"), "theme_group"))
     per_value = themes.groupBy("theme").agg(F.count(F.lit(1)).alias("n_rows"))
-    lookup = groups.select(F.col("theme").alias("__lk"), "theme_group")
-    missing = per_value.join(broadcast_if_small(lookup.select("__lk")), per_value["theme"] == F.col("__lk"), "left_anti")
-    mapped = per_value.join(broadcast_if_small(lookup), per_value["theme"] == F.col("__lk")).select(
-        "theme", "theme_group", F.col("n_rows").cast("double").alias("weight"))
-    labels = sorted(r.theme_group for r in groups.select("theme_group").distinct().collect())
-    label_of = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("theme_group")) - 1
-
-    text_stages = [
-        SQLTransformer(statement="SELECT *, lower(trim(theme)) AS text FROM __THIS__"),
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        NGram(n=2, inputCol="words", outputCol="bigrams"),
-        SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", weightCol="weight", smoothing=0.5),
-    ]
-    model = Pipeline(stages=text_stages).fit(mapped.withColumn("label", label_of.cast("double")))
+    missing = per_value.join(lookup, per_value["theme"] == F.col("__lk"), "left_anti")
 
+    film_groups = (
+        rows.join(lookup, rows["theme"] == F.col("__lk"))
+        .groupBy("id", "theme_group").agg(F.count(F.lit(1)).alias("__c"))
+    )
+    missing_rows = rows.join(lookup, rows["theme"] == F.col("__lk"), "left_anti")
+    votes = (
+        missing_rows.join(film_groups, "id")
+        .groupBy("theme", "theme_group").agg(F.sum("__c").alias("__votes"))
+    )
+    w = Window.partitionBy("theme").orderBy(F.col("__votes").desc(), F.col("theme_group"))
+    best = (
+        votes.withColumn("__total", F.sum("__votes").over(Window.partitionBy("theme")))
+        .withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
+        .select(F.col("theme").alias("__vt"), F.col("theme_group").alias("__vote"),
+                (F.col("__votes") / F.col("__total")).alias("__share"))
+    )
     fixes = (
         groups.groupBy(F.lower(F.trim("theme")).alias("__norm"))
         .agg(F.count_distinct("theme_group").alias("__k"), F.min("theme_group").alias("__fix"))
         .where(F.col("__k") == 1).select("__norm", "__fix")
     )
-    cand = missing.join(broadcast_if_small(fixes), F.lower(F.trim(missing["theme"])) == F.col("__norm"), "left")
-    scored = model.transform(cand.select(
-        F.coalesce(F.col("theme"), F.lit("")).alias("theme"), F.col("theme").alias("orig_theme"), "n_rows", "__fix"))
-    predicted = F.element_at(F.array(*[F.lit(v) for v in labels]), F.col("prediction").cast("int") + 1)
-    confidence = F.array_max(vector_to_array("probability"))
-    blank = F.col("orig_theme").isNull() | (F.trim(F.col("orig_theme")) == "")
+    out = (
+        missing.join(broadcast_if_small(fixes), F.lower(F.trim(missing["theme"])) == F.col("__norm"), "left")
+        .join(best, missing["theme"] == F.col("__vt"), "left")
+    )
+    blank = F.col("theme").isNull() | (F.trim(F.col("theme")) == "")
     fixed = F.col("__fix").isNotNull()
-    return scored.select(
-        F.col("orig_theme").alias("theme"), "n_rows",
-        F.when(blank, F.lit(None)).when(fixed, F.col("__fix")).otherwise(predicted).alias("suggested_group"),
-        F.when(blank, F.lit(None)).when(fixed, F.lit(1.0)).otherwise(confidence).cast("double").alias("confidence"),
-        F.when(blank, F.lit("blank")).when(fixed, F.lit("normalized_match")).otherwise(F.lit("model")).alias("method"),
+    voted = F.col("__vote").isNotNull()
+    return out.select(
+        "theme", "n_rows",
+        F.when(blank, F.lit(None)).when(fixed, F.col("__fix")).otherwise(F.col("__vote")).alias("suggested_group"),
+        F.when(blank, F.lit(None)).when(fixed, F.lit(1.0)).otherwise(F.col("__share")).cast("double")
+        .alias("confidence"),
+        F.when(blank, F.lit("blank")).when(fixed, F.lit("normalized_match"))
+        .when(voted, F.lit("co_occurrence")).otherwise(F.lit("no_evidence")).alias("method"),
     )
 
 

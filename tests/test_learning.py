@@ -65,7 +65,24 @@ def test_theme_group_suggestions(spark, sf01):
     lookup = {r.theme for r in load(spark, sf01, "theme_groups").collect()}
     assert out and all(r.theme not in lookup for r in out)
     for r in out:
-        if r.method == "blank":
+        if r.method in ("blank", "no_evidence"):
             assert r.suggested_group is None
         else:
             assert r.suggested_group in groups and 0 < r.confidence <= 1
+
+
+def test_theme_group_suggestions_held_out_accuracy(spark):
+    from reelgrid.plans.staging import stg_themes
+    from reelgrid.sources.tables import load_raw
+    from tests.conftest import data_dir
+
+    sf1 = f"{data_dir()}/sf0.1"
+    groups = load(spark, sf1, "theme_groups")
+    held = groups.where(F.pmod(F.xxhash64("theme"), F.lit(4)) == 0)
+    train = groups.join(held.select("theme"), "theme", "left_anti")
+    out = learning.theme_group_suggestions(stg_themes(load_raw(spark, sf1, "themes")), train)
+    scored = out.join(held.withColumnRenamed("theme_group", "truth"), "theme")
+    hit = F.coalesce(F.col("suggested_group") == F.col("truth"), F.lit(False)).cast("double")
+    acc = scored.agg(F.avg(hit)).first()[0]
+    n_groups = groups.select("theme_group").distinct().count()
+    assert acc is not None and acc >= 3.0 / n_groups
