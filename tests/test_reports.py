@@ -8,6 +8,7 @@ from tests.helpers import assert_same_rows, duck
 m = marts.with_models
 
 CASES = {
+    "quality_report": (checks.quality_report_job, m(checks.QUALITY_REPORT_SQL)),
     "check_not_null_ids": (checks.check_not_null_ids_job, checks.CHECK_NOT_NULL_IDS_SQL),
     "repeated_movie_ids": (checks.repeated_movie_ids_job, checks.REPEATED_MOVIE_IDS_SQL),
     "check_mart_key_combination": (checks.check_mart_key_combination_job, m(checks.CHECK_MART_KEY_COMBINATION_SQL)),
