@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.llm.tally import PACKED, answers, dealt, summed, sums_of
 from reelgrid.llm.text import SPACED_WORDS, mix64, slices, task_count, utf8, words
 
 BLOCK_BYTES = 8 << 20  # text that a task scores at a time
@@ -34,36 +35,6 @@ def pairs(tokens: np.ndarray) -> np.ndarray:
     return mix64(before * np.uint64(0xD6E8FEB86659FD93) + tokens)
 
 
-def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket's part of the sorted ``keys`` begins, and the end."""
-    edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
-
-
-def _dealt(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
-    """One row for each bucket of keys: the keys and their counts, packed."""
-    at = _buckets(keys, buckets).tolist()
-    some = [b for b in range(buckets) if at[b] < at[b + 1]]
-    return pa.table({
-        "bucket": pa.array(some, pa.int32()),
-        "block": pa.array([block] * len(some), pa.int32()),
-        "keys": pa.array([keys[at[b] : at[b + 1]].tobytes() for b in some], pa.binary()),
-        "counts": pa.array([counts[at[b] : at[b + 1]].astype(np.uint32).tobytes() for b in some], pa.binary()),
-    })
-
-
-PACKED = "bucket int, block int, keys binary, counts binary"
-
-
-def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Total count of every key in a bucket's rows, row after row, and where each row ends."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
-    _, first, inverse = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(inverse, weights=counts).astype(np.int64)
-    return totals[inverse], first, np.cumsum([len(k) for k in keys]).tolist()
-
-
 @dataclass
 class Totals:
     """What scoring needs to know of all training tokens."""
@@ -87,10 +58,10 @@ def training_totals(docs: DataFrame, buckets: int) -> Totals:
     def merged(held) -> Iterator[pa.RecordBatch]:
         if held:
             keys, inverse = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            yield from _dealt(0, keys, np.bincount(inverse, weights=np.concatenate([c for _, c in held])), buckets).to_batches()
+            yield from dealt(0, keys, np.bincount(inverse, weights=np.concatenate([c for _, c in held])), buckets).to_batches()
 
     def total(table: pa.Table) -> pa.Table:
-        totals, first, _ = _summed(table)
+        totals, first, _ = summed(table)
         return pa.table({"tokens": [int(totals[first].sum())], "distinct": [len(first)]})
 
     sums = docs.select("text").mapInArrow(count, PACKED).groupBy("bucket").applyInArrow(total, "tokens long, distinct long")
@@ -156,38 +127,29 @@ def score_texts(docs: DataFrame, train: Column, prior: float = PRIOR, id_col: st
         learned = np.repeat(table["train"].to_numpy(), n)
         keys, inverse = np.unique(np.concatenate([tokens, pairs(tokens)]), return_inverse=True)
         counts = np.bincount(inverse, weights=np.concatenate([learned, learned]), minlength=len(keys))
-        return _dealt(table["block"][0].as_py(), keys, counts, buckets)
-
-    def answer(table: pa.Table) -> pa.Table:
-        sums, _, ends = _summed(table)
-        parts = [sums[a:b].astype(np.uint32).tobytes() for a, b in zip([0, *ends], ends)]
-        return pa.table({"bucket": table["bucket"], "block": table["block"], "sums": pa.array(parts, pa.binary())})
+        return dealt(table["block"][0].as_py(), keys, counts, buckets)
 
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(table: pa.Table, answered: pa.Table) -> pa.Table:
         tokens, n = token_stream(table)
         keys, inverse = np.unique(np.concatenate([tokens, pairs(tokens)]), return_inverse=True)
-        order = np.argsort(answers["bucket"].to_numpy()).tolist()
-        sums = np.concatenate([np.frombuffer(answers["sums"][i].as_buffer(), np.uint32) for i in order] or [keys[:0]])
-        if len(sums) != len(keys):
-            raise ValueError("a block's documents changed while they were scored")
-        found = sums[inverse].astype(np.float64)
+        found = sums_of(answered, keys)[inverse].astype(np.float64)
         word, pair = found[: len(tokens)], found[len(tokens) :]
         starts = np.cumsum(n) - n
         history = np.concatenate([[0.0], word[:-1]]) if len(word) else word
         history[starts] = word[starts[0] + n[0] - 1] if len(n) else 0  # every text begins after an end
         automaton = BackoffAutomaton(word, history, pair, totals, prior)
 
-        def sums_of(x: np.ndarray) -> pa.Array:
+        def text_sums(x: np.ndarray) -> pa.Array:
             return pa.array(np.add.reduceat(x, starts))
 
         return pa.table({
-            "doc_id": table["doc_id"], "n_tokens": pa.array(n), "n_known": sums_of((word > 0).astype(np.int64)),
-            "train_tokens": pa.array(np.full(len(n), totals.tokens)), "base_score": sums_of(automaton.root()), "score": sums_of(automaton.walk()),
+            "doc_id": table["doc_id"], "n_tokens": pa.array(n), "n_known": text_sums((word > 0).astype(np.int64)),
+            "train_tokens": pa.array(np.full(len(n), totals.tokens)), "base_score": text_sums(automaton.root()), "score": text_sums(automaton.walk()),
         })
 
-    answers = slim.groupBy("block").applyInArrow(ask, PACKED).groupBy("bucket").applyInArrow(answer, "bucket int, block int, sums binary")
+    answered = answers(slim.groupBy("block").applyInArrow(ask, PACKED))
     schema = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return slim.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return slim.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, schema)
 
 
 def document_scores(spark, root: str) -> DataFrame:
