@@ -14,7 +14,7 @@ from reelgrid.llm.tally import PACKED, answers, dealt, summed, sums_of
 from reelgrid.llm.text import SPACED_WORDS, mix64, slices, task_count, utf8, words
 
 BLOCK_BYTES = 8 << 20  # text that a task scores at a time
-PRIOR = 20.0
+PRIOR = 500.0  # about the best on held-out documents of 5, 20, 100 and 500
 END = np.uint64(0xE4D0F7EC5)  # the token after each text's words; also the history of its first word
 
 
