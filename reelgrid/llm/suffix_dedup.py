@@ -28,10 +28,16 @@ from reelgrid.llm.text import mix64, range_hashes, slices, task_count, utf8
 LENGTH = 100
 GRAM = 32  # bytes under one hash
 BLOCK_BYTES = 4 << 20
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 _GEAR = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
+def joined(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Copies of byte ranges of ``data`` in a row."""
+    view = memoryview(data)
+    return np.frombuffer(b"".join([view[a : a + n] for a, n in zip(starts.tolist(), sizes.tolist())]), np.uint8)
+
+
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit gear hash of the 32 bytes from each place on (fewer at the end of ``data``)."""
     h, width = _GEAR[data], 1
@@ -148,7 +154,7 @@ def _keys(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount(inverse, weights=np.concatenate(counts), minlength=len(keys))
 
 
-PIECES = "bucket int, block int, docs binary, copies binary, starts binary, windows binary, keys binary, text binary"
+PIECES = "bucket int, block int, docs binary, copies binary, starts binary, windows binary, keys binary, digests binary, text binary"
 RANGES = "block int, docs binary, copies binary, starts binary, ends binary"
 
 
@@ -169,7 +175,12 @@ def earlier_windows(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray, place
         return none, none
     starts = np.cumsum(sizes) - sizes
     _, inverse, n = np.unique(keys, return_inverse=True, return_counts=True)
-    again = np.add.reduceat((gram_hashes(text) == np.repeat(keys, sizes)).astype(np.int32), starts) > 1
+    again = np.zeros(len(sizes), bool)
+    for some in np.split(np.arange(len(sizes)), np.unique(np.searchsorted(starts, np.arange(SHARD_BYTES, len(text), SHARD_BYTES)))):
+        if len(some):
+            a = starts[some[0]]
+            found = gram_hashes(text[a : starts[some[-1]] + sizes[some[-1]]]) == np.repeat(keys[some], sizes[some])
+            again[some] = np.add.reduceat(found.astype(np.int32), starts[some] - a) > 1
     chosen = np.flatnonzero((n[inverse] > 1) | again)
     if not len(chosen):
         return none, none
@@ -183,9 +194,9 @@ def earlier_windows(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray, place
         at = end
         size = sizes[own]
         first = np.cumsum(size) - size
-        joined = text[np.repeat(starts[own] - first, size) + np.arange(int(size.sum()))]
-        cuts = np.unique(np.searchsorted(first, np.arange(SHARD_BYTES, len(joined), SHARD_BYTES)))
-        shards = np.split(joined, first[cuts[(cuts > 0) & (cuts < len(first))]])
+        own_text = joined(text, starts[own], size)
+        cuts = np.unique(np.searchsorted(first, np.arange(SHARD_BYTES, len(own_text), SHARD_BYTES)))
+        shards = np.split(own_text, first[cuts[(cuts > 0) & (cuts < len(first))]])
         places, group = merged_repeats(shards, length)
         piece = np.searchsorted(first, places, side="right") - 1
         offset = places - first[piece]
@@ -243,10 +254,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 doc, copy = (batch.column(c).to_numpy()[text] for c in ("doc", "copy"))
                 ends = starts + windows + length - 1
                 parts.append(np.array([doc, copy, starts - at[text], windows, own.view(np.int64), range_hashes(data, starts, ends).view(np.int64)]))
-                size = ends - starts
-                texts.append(data[np.repeat(starts - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))])
+                texts.append(joined(data, starts, ends - starts))
         if not parts:
-            return pa.table({n: pa.array([], pa.binary() if i > 1 else pa.int32()) for i, n in enumerate(("bucket", "block", "docs", "copies", "starts", "windows", "keys", "text"))})
+            return pa.table({n: pa.array([], pa.binary() if i > 1 else pa.int32()) for i, n in enumerate(("bucket", "block", "docs", "copies", "starts", "windows", "keys", "digests", "text"))})
         doc, copy, start, windows, own, digest = np.concatenate(parts, axis=1)
         text, size = np.concatenate(texts), windows + length - 1
         # Rows come in order of document and place, so the first of equal pieces is the earliest.
@@ -261,20 +271,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         for bucket, (a, b) in enumerate(zip(edges, edges[1:])):
             if a < b:
                 o = order[a:b]
-                n = size[o]
-                joined = text[np.repeat(first[o] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))]
-                rows.append((bucket, *(x[o].tobytes() for x in (doc, copy, start, windows, own)), joined.tobytes()))
+                rows.append((bucket, *(x[o].tobytes() for x in (doc, copy, start, windows, own, digest)), joined(text, first[o], size[o]).tobytes()))
         # The block's own later copies of a piece go back to it by a bucket of its own.
-        rows.append((buckets + block, *(x[later].tobytes() for x in (doc, copy, start, windows, own)), b""))
+        rows.append((buckets + block, *(x[later].tobytes() for x in (doc, copy, start, windows, own, digest)), b""))
         columns = list(zip(*rows))
         return pa.table({
             "bucket": pa.array(columns[0], pa.int32()), "block": pa.array([block] * len(rows), pa.int32()),
-            **{n: pa.array(c, pa.binary()) for n, c in zip(("docs", "copies", "starts", "windows", "keys", "text"), columns[1:])},
+            **{n: pa.array(c, pa.binary()) for n, c in zip(("docs", "copies", "starts", "windows", "keys", "digests", "text"), columns[1:])},
         })
 
     def find(table: pa.Table) -> pa.Table:
-        doc, copy, start, windows, own = (
-            np.concatenate([np.frombuffer(x, np.int64) for x in table[c].to_pylist()]) for c in ("docs", "copies", "starts", "windows", "keys")
+        doc, copy, start, windows, own, digest = (
+            np.concatenate([np.frombuffer(x, np.int64) for x in table[c].to_pylist()]) for c in ("docs", "copies", "starts", "windows", "keys", "digests")
         )
         block = np.repeat(table["block"].to_numpy(), [len(x) // 8 for x in table["docs"].to_pylist()])
         if table["bucket"][0].as_py() >= buckets:
@@ -282,16 +290,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         text = np.concatenate([np.frombuffer(x, np.uint8) for x in table["text"].to_pylist()])
         size = windows + length - 1
         first = np.cumsum(size) - size
-        digest = range_hashes(text, first, first + size)
         order = np.lexsort((start, copy, doc, digest, own))
         repeats = np.concatenate([[False], (digest[order][1:] == digest[order][:-1]) & (own[order][1:] == own[order][:-1])])
         lead = order[np.flatnonzero(~repeats)[np.cumsum(~repeats) - 1]]
         same_place = (doc[order] == doc[lead]) & (copy[order] == copy[lead]) & (start[order] == start[lead])
         later, kept = order[repeats & ~same_place], np.sort(order[~repeats])
-        n = size[kept]
-        distinct = text[np.repeat(first[kept] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))]
         place = np.array([doc[kept], copy[kept], start[kept]]).T
-        piece, offset = earlier_windows(distinct, n, own[kept].view(np.uint64), place, length)
+        piece, offset = earlier_windows(joined(text, first[kept], size[kept]), size[kept], own[kept].view(np.uint64), place, length)
         order = np.lexsort((offset, piece))
         piece, offset = piece[order], offset[order]
         opens = np.concatenate([[True], (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1)])[: len(piece)]
