@@ -29,6 +29,7 @@ LENGTH = 100
 GRAM = 32  # bytes under one hash
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 1 << 19
+SPREAD = np.uint64(0x9E3779B97F4A7C15)  # the least of many hashes is low; times this it can be anywhere
 _GEAR = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -63,7 +64,7 @@ def pieces(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, n
     starts = np.unique(np.concatenate([[0], changes, inner, closed[closed < len(least)]]))
     ends = np.append(starts[1:], len(least))
     inside = starts + length <= at[np.searchsorted(at, starts, side="right")]
-    return starts[inside], (ends - starts)[inside], least[starts[inside]]
+    return starts[inside], (ends - starts)[inside], least[starts[inside]] * SPREAD
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -179,7 +180,7 @@ def earlier_windows(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray, place
     for some in np.split(np.arange(len(sizes)), np.unique(np.searchsorted(starts, np.arange(SHARD_BYTES, len(text), SHARD_BYTES)))):
         if len(some):
             a = starts[some[0]]
-            found = gram_hashes(text[a : starts[some[-1]] + sizes[some[-1]]]) == np.repeat(keys[some], sizes[some])
+            found = gram_hashes(text[a : starts[some[-1]] + sizes[some[-1]]]) * SPREAD == np.repeat(keys[some], sizes[some])
             again[some] = np.add.reduceat(found.astype(np.int32), starts[some] - a) > 1
     chosen = np.flatnonzero((n[inverse] > 1) | again)
     if not len(chosen):
