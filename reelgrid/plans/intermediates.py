@@ -52,27 +52,3 @@ def ranked_theme_groups_job(spark: SparkSession, root: str, seed: int = PICK_SEE
     groups = film_theme_groups_job(spark, root)
     w = Window.partitionBy("id").orderBy(pick_key(seed, "id", "theme_group"), F.col("theme_group"))
     return groups.withColumn("rn", F.row_number().over(w))
-
-
-MOVIES_WITH_ID_COUNT_SQL = """
-SELECT id, name, CAST(date AS BIGINT) AS date, tagline, description, minute, CAST(rating AS DOUBLE) AS rating,
-       COUNT(1) OVER (PARTITION BY id) AS id_count
-FROM movies
-"""
-
-THEMES_WITH_GROUP_SQL = """
-SELECT t.id, t.theme, COALESCE(tg.theme_group, 'Other') AS theme_group
-FROM (SELECT DISTINCT id, theme FROM themes) t LEFT JOIN theme_groups tg ON t.theme = tg.theme
-"""
-
-FILM_THEME_GROUPS_SQL = """
-SELECT DISTINCT t.id, COALESCE(tg.theme_group, 'Other') AS theme_group
-FROM themes t LEFT JOIN theme_groups tg ON t.theme = tg.theme
-"""
-
-RANKED_THEME_GROUPS_SQL = f"""
-SELECT id, theme_group,
-       row_number() OVER (PARTITION BY id ORDER BY md5(concat_ws('|', '42', CAST(id AS STRING), theme_group)),
-                          theme_group) AS rn
-FROM ({FILM_THEME_GROUPS_SQL})
-"""

@@ -20,27 +20,23 @@ from reelgrid.plans.staging import (
     stg_movies,
     stg_theme_singles,
 )
+from reelgrid.session import run_folder
 from reelgrid.sources.tables import load, load_raw
+from reelgrid.sources.warehouse import Warehouse
 
 # Last release year the flagship mart reports; later years are announced films.
 MAX_YEAR = 2024
 
-MOVIES_BY_YEAR_SQL = """
-SELECT date, count(1) AS cnt_movies, avg(minute) AS avg_length_min
-FROM stg_movies
-GROUP BY 1
-ORDER BY 1
-"""
-
-MOVIES_BY_YEAR_THEME_SQL = """
-SELECT m.date, t.theme,
-       count(1) AS cnt_movies,
-       CAST(sum(m.minute) AS BIGINT) AS total_length_min,
-       count(m.minute) AS cnt_movies_w_length
-FROM stg_movies m
-LEFT JOIN stg_theme_singles t ON m.id = t.id
-WHERE m.date <= 2024
-GROUP BY m.date, t.theme
+# The flagship as a relation for the reference SQL of reports that read it: every film looks up its
+# group, then films are summed.
+FILMS_BY_YEAR_AND_GROUP_SQL = """
+SELECT date, theme, count(*) AS cnt_movies, CAST(sum(minute) AS BIGINT) AS total_length_min,
+       count(*) FILTER (WHERE minute IS NOT NULL) AS cnt_movies_w_length
+FROM (
+    SELECT date, minute, (SELECT min(pick.theme) FROM stg_theme_singles pick WHERE pick.id = film.id) AS theme
+    FROM stg_movies film WHERE date BETWEEN 0 AND 2024
+) looked_up
+GROUP BY date, theme
 """
 
 
@@ -52,7 +48,7 @@ def with_models(sql: str) -> str:
     return (
         f"WITH stg_movies AS ({STG_MOVIES_SQL}), stg_themes AS ({STG_THEMES_SQL}), "
         f"stg_theme_singles AS ({STG_THEME_SINGLES_SQL}), "
-        f"movies_by_year_theme AS ({MOVIES_BY_YEAR_THEME_SQL}) "
+        f"movies_by_year_theme AS ({FILMS_BY_YEAR_AND_GROUP_SQL}) "
         f"SELECT * FROM ({sql}) q"
     )
 
@@ -93,4 +89,7 @@ def flagship_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
 
 
 def movies_by_year_theme_job(spark: SparkSession, root: str) -> DataFrame:
-    return movies_by_year_theme(*flagship_inputs(spark, root))
+    """Write the flagship as table ``main.movies_by_year_theme`` and return the table."""
+    wh = Warehouse(spark, run_folder(spark, "movies_by_year_theme"))
+    wh.replace_table(movies_by_year_theme(*flagship_inputs(spark, root)), "main", "movies_by_year_theme")
+    return wh.table("main", "movies_by_year_theme")

@@ -10,6 +10,7 @@ without a report.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -171,6 +172,14 @@ def _report_rows(df: DataFrame) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def create_staged_views(wh: Warehouse) -> None:
+    """Publish the three staged models as views over the RAW tables and the lookup."""
+    movies, themes, groups = wh.name(RAW, "movies"), wh.name(RAW, "themes"), wh.name(STAGED, "theme_groups")
+    wh.create_view(STAGED, "stg_movies", STG_MOVIES_TEMPLATE.format(movies=movies))
+    wh.create_view(STAGED, "stg_themes", STG_THEMES_TEMPLATE.format(themes=themes))
+    wh.create_view(STAGED, "stg_theme_singles", STG_THEME_SINGLES_TEMPLATE.format(themes=themes, theme_groups=groups))
+
+
 def build_marts(spark: SparkSession, wh: Warehouse, theme_groups: DataFrame) -> DataFrame:
     """Load the lookup seed into STAGED, publish the three staged models as views, rebuild
     both marts in MAIN and run the seventeen declared checks.
@@ -184,12 +193,7 @@ def build_marts(spark: SparkSession, wh: Warehouse, theme_groups: DataFrame) ->
     out.append((STAGED, "theme_groups", wh.replace_table(theme_groups, STAGED, "theme_groups")))
     raw = {s.name: wh.table(RAW, s.name) for s in CATALOGUE}
     groups = wh.table(STAGED, "theme_groups")
-    wh.create_view(STAGED, "stg_movies", STG_MOVIES_TEMPLATE.format(movies=wh.name(RAW, "movies")))
-    wh.create_view(STAGED, "stg_themes", STG_THEMES_TEMPLATE.format(themes=wh.name(RAW, "themes")))
-    wh.create_view(
-        STAGED, "stg_theme_singles",
-        STG_THEME_SINGLES_TEMPLATE.format(themes=wh.name(RAW, "themes"), theme_groups=wh.name(STAGED, "theme_groups")),
-    )
+    create_staged_views(wh)
     models = {
         "stg_movies": stg_movies(raw["movies"]),
         "stg_themes": stg_themes(raw["themes"]),
@@ -231,19 +235,26 @@ def build_marts_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the whole refresh --------------------------------------------------------------------
 
-def _stage_report(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stage's report if the stage finished. A report is written in one file by one
-    committed job and always has rows, so an absent or empty folder means not finished."""
+def _input_mark(spark: SparkSession, archive: str, theme_groups: DataFrame) -> str:
+    """Tells inputs apart: the archive's path, size and modification time, and the lookup's rows."""
+    files = spark.read.format("binaryFile").load(archive).select("path", "length", "modificationTime").collect()
+    groups = theme_groups.agg(F.count("*"), F.sum(F.xxhash64(*theme_groups.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((sorted(map(tuple, files)), tuple(groups))).encode()).hexdigest()
+
+
+def _stage_report(spark: SparkSession, path: str, mark: str) -> DataFrame | None:
+    """The stage's report if the stage finished for this input. A report is written in one file by
+    one committed job and always has rows, so an absent or empty folder means not finished."""
     try:
-        df = spark.read.schema(LAYER_REPORT_SCHEMA).parquet(path)
+        df = spark.read.schema(f"{LAYER_REPORT_SCHEMA}, input string").parquet(path).where(F.col("input") == mark)
     except AnalysisException:
         return None
-    return df if df.limit(1).count() > 0 else None
+    return df.drop("input") if df.limit(1).count() > 0 else None
 
 
-def _mark(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _mark(spark: SparkSession, rows: DataFrame, path: str, mark: str) -> DataFrame:
+    rows.withColumn("input", F.lit(mark)).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).drop("input")
 
 
 STAGES = ("ingest", "publish", "build")
@@ -255,18 +266,19 @@ def catalog_refresh(
     """Archive to marts in one call: ingest, publish and build, in that order.
 
     Each finished stage leaves its report under ``<root>/_progress/<stage>``. Calling
-    again after a stop (at any point) skips finished stages, re-attaches their tables and
+    again with the same inputs after a stop (at any point) skips finished stages, re-attaches their tables and
     redoes the unfinished one; because every write replaces rather than appends, the final
     relations and the returned ``(layer, table_name, row_count)`` rows are those of an
-    uninterrupted run. ``until`` stops after the named stage.
+    uninterrupted run. A changed archive or lookup is refreshed from the start. ``until`` stops after the named stage.
     """
     shared_root(spark)
     root = root.rstrip("/")
     wh = Warehouse(spark, f"{root}/warehouse")
     progress = f"{root}/_progress"
-    reports = []
+    mark, redo, reports = _input_mark(spark, archive, theme_groups), False, []
     for stage in STAGES:
-        done = _stage_report(spark, f"{progress}/{stage}")
+        done = None if redo else _stage_report(spark, f"{progress}/{stage}", mark)
+        redo = done is None  # what follows a stage that runs has to run too
         if done is None:
             if stage == "ingest":
                 rows = ingest_tables(spark, archive, f"{root}/lake").select(
@@ -276,9 +288,9 @@ def catalog_refresh(
                 rows = pub.select(F.lit(RAW).alias("layer"), "table_name", "row_count").distinct()
             else:
                 rows = build_marts(spark, wh, theme_groups)
-            done = _mark(spark, rows, f"{progress}/{stage}")
+            done = _mark(spark, rows, f"{progress}/{stage}", mark)
         else:
-            _reattach(wh, stage)
+            _reattach(wh, stage, f"{root}/lake")
         reports.append(done)
         if stage == until:
             break
@@ -288,13 +300,15 @@ def catalog_refresh(
     return out
 
 
-def _reattach(wh: Warehouse, stage: str) -> None:
+def _reattach(wh: Warehouse, stage: str, lake: str) -> None:
     if stage == "publish":
         for s in CATALOGUE:
+            register_parquet(wh.spark, wh.database(LAKE), f"{s.name}_parquet", lake_path(lake, s.name))
             wh.attach(RAW, s.name)
     elif stage == "build":
         for table in ("theme_groups",):
             wh.attach(STAGED, table)
+        create_staged_views(wh)
         for table in ("movies_by_year", "movies_by_year_theme", "quality_report"):
             wh.attach(MAIN, table)
 

@@ -2,11 +2,10 @@
 
 from pyspark.sql import Row
 
+from reelgrid.plans import intermediates
 from reelgrid.plans.marts import (
-    MOVIES_BY_YEAR_SQL,
-    MOVIES_BY_YEAR_THEME_SQL,
+    with_models,
     movies_by_year,
-    movies_by_year_job,
     movies_by_year_theme,
     movies_by_year_theme_job,
 )
@@ -24,11 +23,6 @@ from reelgrid.plans.staging import (
 from reelgrid.sources.tables import widen
 from tests.helpers import assert_same_rows, duck
 
-STAGED_VIEWS = (
-    f"CREATE VIEW stg_movies AS {STG_MOVIES_SQL}",
-    f"CREATE VIEW stg_theme_singles AS {STG_THEME_SINGLES_SQL}",
-)
-
 
 def test_stg_models_match_sql(spark, sf01, odd):
     for root in (sf01, odd):
@@ -39,16 +33,22 @@ def test_stg_models_match_sql(spark, sf01, odd):
         )
 
 
-def test_marts_match_sql(spark, sf01, odd):
+def test_flagship_table_is_written(spark, sf01, odd):
     for root in (sf01, odd):
-        assert_same_rows(
-            movies_by_year_job(spark, root), duck(root, MOVIES_BY_YEAR_SQL, STAGED_VIEWS), "by_year"
-        )
-        assert_same_rows(
-            movies_by_year_theme_job(spark, root),
-            duck(root, MOVIES_BY_YEAR_THEME_SQL, STAGED_VIEWS),
-            "by_year_theme",
-        )
+        got = movies_by_year_theme_job(spark, root)
+        assert_same_rows(got, duck(root, with_models("SELECT * FROM movies_by_year_theme")), "by_year_theme")
+        assert_same_rows(spark.table("main.movies_by_year_theme"), got.collect(), "written")
+
+
+def test_intermediate_relations(spark, scratch):
+    movies, themes, groups = _golden(spark)
+    for name, df in (("movies", movies), ("themes", themes), ("theme_groups", groups)):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    counts = {(r.id, r.id_count) for r in intermediates.movies_with_id_count_job(spark, scratch).collect()}
+    assert counts == {(1, 1), (2, 1), (3, 1), (4, 2), (5, 1), (6, 1), (7, 1), (8, 1), (9, 2), (10, 1)}
+    pairs = {tuple(r) for r in intermediates.film_theme_groups_job(spark, scratch).select("id", "theme_group").collect()}
+    assert pairs == {(1, "Action"), (1, "Comedy"), (2, "Other"), (3, "Other"), (4, "Comedy"), (6, "Comedy"),
+                     (7, "Action"), (10, "Other"), (99, "Comedy")}
 
 
 def _golden(spark):

@@ -56,3 +56,19 @@ def test_refresh_restarts_to_same_result(spark, sf001, scratch):
     wh = Warehouse(spark, f"{scratch}/b/warehouse")
     assert wh.table("main", "movies_by_year_theme").count() == dict(
         ((r[0], r[1]), r[2]) for r in whole)[("main", "movies_by_year_theme")]
+
+
+def test_refresh_takes_a_new_archive_and_restores_relations(spark, sf001, odd, scratch):
+    groups = spark.read.parquet(f"{sf001}/theme_groups.parquet")
+    first = _archive(spark, sf001, f"{scratch}/one")
+    second = _archive(spark, odd, f"{scratch}/two")
+    refresh.catalog_refresh(spark, first, f"{scratch}/root", groups)
+    got = {tuple(r) for r in refresh.catalog_refresh(spark, second, f"{scratch}/root", groups).collect()}
+    assert ("raw", "movies", spark.read.parquet(f"{odd}/movies.parquet").count()) in got
+    before = spark.table("staged.stg_movies").count()
+    for name in ("staged.stg_movies", "staged.stg_theme_singles"):
+        spark.sql(f"DROP VIEW {name}")
+    spark.sql("DROP TABLE lake.movies_parquet")
+    refresh.catalog_refresh(spark, second, f"{scratch}/root", groups)
+    assert spark.table("staged.stg_movies").count() == before
+    assert spark.catalog.tableExists("staged.stg_theme_singles") and spark.catalog.tableExists("lake.movies_parquet")

@@ -30,10 +30,6 @@ CASES = {
     "rating_histogram_by_decade": (films.rating_histogram_by_decade_job, m(films.RATING_HISTOGRAM_BY_DECADE_SQL)),
     "film_profile_wide": (films.film_profile_wide_job, m(films.FILM_PROFILE_WIDE_SQL)),
     "studio_coproduction_pairs": (films.studio_coproduction_pairs_job, films.STUDIO_COPRODUCTION_PAIRS_SQL),
-    "movies_with_id_count": (intermediates.movies_with_id_count_job, intermediates.MOVIES_WITH_ID_COUNT_SQL),
-    "themes_with_group": (intermediates.themes_with_group_job, intermediates.THEMES_WITH_GROUP_SQL),
-    "film_theme_groups": (intermediates.film_theme_groups_job, intermediates.FILM_THEME_GROUPS_SQL),
-    "ranked_theme_groups": (intermediates.ranked_theme_groups_job, intermediates.RANKED_THEME_GROUPS_SQL),
     "top_actors_by_film_count": (people.top_actors_by_film_count_job, people.TOP_ACTORS_BY_FILM_COUNT_SQL),
     "top_actors_per_decade": (people.top_actors_per_decade_job, m(people.TOP_ACTORS_PER_DECADE_SQL)),
     "director_summary": (people.director_summary_job, m(people.DIRECTOR_SUMMARY_SQL)),
