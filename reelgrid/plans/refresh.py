@@ -25,9 +25,6 @@ from reelgrid.plans.staging import (
     STG_MOVIES_TEMPLATE,
     STG_THEME_SINGLES_TEMPLATE,
     STG_THEMES_TEMPLATE,
-    stg_movies,
-    stg_theme_singles,
-    stg_themes,
 )
 from reelgrid.schemas import CATALOGUE, FACT_TABLES, THEME_GROUPS_SCHEMA, TableSpec
 from reelgrid.session import run_folder, shared_root
@@ -38,6 +35,8 @@ from reelgrid.sources.tables import load, widen
 from reelgrid.sources.warehouse import LAKE, MAIN, RAW, STAGED, Warehouse, copy_by_name
 
 LAYER_REPORT_SCHEMA = "layer string, table_name string, row_count bigint"
+# Size of the pieces of a CSV member that single tasks parse.
+PART_BYTES = 128 << 20
 
 
 # --- ingest: archive -> lake ---------------------------------------------------------------
@@ -54,21 +53,17 @@ def ingest_tables(
 ) -> DataFrame:
     """Convert the named CSV members of ``archive`` into typed lake tables.
 
-    Only the members the specs name are extracted; a missing one fails the run. The tables
-    convert concurrently: a CSV with quoted line breaks is read by one task per file, so
-    running the nine conversions side by side is what keeps the cluster busy.
+    Only the members the specs name are extracted; a missing one fails the run. A CSV file
+    with quoted line breaks is read by one task, so members are extracted in parts of
+    ``PART_BYTES`` that parse in parallel, and small tables convert side by side.
     Returns ``(table_name, row_count)``.
     """
     extract_root = (extract_root or f"{lake_root.rstrip('/')}/_extract").rstrip("/")
     members = [s.csv_member for s in specs]
-    extracted = extract_members(spark, [archive], members, extract_root).select("member").collect()
-    found = {r.member for r in extracted}
-    missing = [m for m in members if m not in found]
-    if missing:
-        raise FileNotFoundError(f"{archive} lacks members {missing}")
-    base = f"{extract_root}/{archive.rstrip('/').rsplit('/', 1)[-1]}"
+    extracted = extract_members(spark, [archive], members, extract_root, part_bytes=PART_BYTES).collect()
+    parts = {r.member: r.path for r in extracted}
     with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        counts = list(pool.map(lambda s: convert_member(spark, f"{base}/{s.csv_member}", s, lake_root), specs))
+        counts = list(pool.map(lambda s: convert_member(spark, parts[s.csv_member], s, lake_root), specs))
     return spark.createDataFrame(
         [(s.name, n) for s, n in zip(specs, counts)], "table_name string, row_count bigint"
     )
@@ -192,15 +187,13 @@ def build_marts(spark: SparkSession, wh: Warehouse, theme_groups: DataFrame) ->
     out: list[tuple] = []
     out.append((STAGED, "theme_groups", wh.replace_table(theme_groups, STAGED, "theme_groups")))
     raw = {s.name: wh.table(RAW, s.name) for s in CATALOGUE}
-    groups = wh.table(STAGED, "theme_groups")
     create_staged_views(wh)
-    models = {
-        "stg_movies": stg_movies(raw["movies"]),
-        "stg_themes": stg_themes(raw["themes"]),
-    }
-    models["stg_theme_singles"] = stg_theme_singles(models["stg_themes"], groups)
+    # Counts, checks and marts all read the views' rows, so each view is computed once and kept.
+    models, kept = {}, run_folder(spark, "staged_models")
     for view in ("stg_movies", "stg_themes", "stg_theme_singles"):
-        out.append((STAGED, view, wh.table(STAGED, view).count()))
+        wh.table(STAGED, view).write.parquet(f"{kept}/{view}")
+        models[view] = spark.read.parquet(f"{kept}/{view}")
+        out.append((STAGED, view, models[view].count()))
 
     relations = {**raw, **models}
     early = [c for c in DECLARED_CHECKS if c.table_name in relations]

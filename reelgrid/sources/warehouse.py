@@ -9,6 +9,7 @@ old table, and a new session can re-attach every table from its pointer.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,10 +50,11 @@ class Warehouse:
     def current_location(self, layer: str, table: str) -> str | None:
         """The version folder the table's pointer names, or None if it was never written."""
         try:
-            rows = self.spark.read.text(f"{self.folder(layer, table)}/_current").collect()
+            entries = self.spark.read.text(f"{self.folder(layer, table)}/_current")
         except AnalysisException:
             return None
-        return rows[0].value if rows else None
+        last = entries.agg(F.max("value")).first()[0]
+        return last and last.split(" ", 1)[1]
 
     def attach(self, layer: str, table: str) -> bool:
         """Register an existing table from its pointer (for a new session); False if none."""
@@ -78,13 +80,20 @@ class Warehouse:
         writer.parquet(location)
         rows = int(obs.get["rows"])
         self._register(layer, table, location)
-        self.spark.createDataFrame([(location,)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{self.folder(layer, table)}/_current")
+        # The pointer's last entry counts; adding one leaves the earlier ones readable at any moment.
+        entry = self.spark.createDataFrame([(f"{time.time_ns()} {location}",)], "value string")
+        entry.coalesce(1).write.mode("append").text(f"{self.folder(layer, table)}/_current")
         return rows
 
     def _register(self, layer: str, table: str, location: str) -> None:
+        """Point the catalog's table at ``location``: in one step, unless its columns changed or it has partitions."""
         name = self.name(layer, table)
+        if self.spark.catalog.tableExists(name):
+            same = self.spark.table(name).schema == self.spark.read.parquet(location).schema
+            if same and not any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(name)
+                return
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(
             f"{self.database(layer)}.{table}", path=location, source="parquet"

@@ -72,11 +72,40 @@ def test_extract_only_named_members(spark, scratch):
     rows = extract_members(spark, [path], ["movies.csv"], f"{scratch}/out").collect()
     assert [(r.member, r.data_rows) for r in rows] == [("movies.csv", 2)]
     assert rows[0].bytes == zipfile.ZipFile(path).getinfo("movies.csv").file_size
-    assert sorted(os.listdir(f"{scratch}/out/cat.zip")) == ["movies.csv"]
+    assert os.listdir(os.path.dirname(rows[0].path)) == ["movies.csv"]
+    assert open(rows[0].path, "rb").read() == zipfile.ZipFile(path).read("movies.csv")
     with pytest.raises(Exception):
         extract_members(spark, [path], ["themes.csv"], f"{scratch}/out2").collect()
 
 
+def test_archives_of_one_name_stay_apart(spark, scratch):
+    paths = [_archive(f"{scratch}/{n}", {"movies.csv": f"{HEADER}{n},a,2000,,d,1,1\n"}) for n in (1, 2)]
+    rows = extract_members(spark, paths, ["movies.csv"], f"{scratch}/out").collect()
+    assert {open(r.path).read().splitlines()[1][0] for r in rows} == {"1", "2"}
+
+
+def test_members_in_parts_keep_every_record(spark, scratch):
+    # Made-up films; the texts hold line breaks, quotes and one field of 140,000 characters.
+    texts = ["x" * 140_000, *(f'line {i}\nsays ""{i}"", twice' for i in range(200))]
+    lines = [f'{i},film {i},2000,,"{text}",90,3.5\n' for i, text in enumerate(texts)]
+    path = _archive(scratch, {"movies.csv": HEADER + "".join(lines)})
+    (row,) = extract_members(spark, [path], ["movies.csv"], f"{scratch}/out", part_bytes=500).collect()
+    assert row.data_rows == len(texts) and len(os.listdir(row.path)) > 5
+    assert {r.id: r.description for r in _ingest(spark, row.path)} == {
+        i: text.replace('""', '"') for i, text in enumerate(texts)}
+
+
+def test_discover_finds_files_folders_and_partitions(spark, scratch):
+    rows = spark.createDataFrame([(1, 2000), (2, 2001)], "id int, year int")
+    rows.write.parquet(f"{scratch}/lake/raw/folder.parquet")
+    rows.write.partitionBy("year").parquet(f"{scratch}/lake/raw/parted.parquet")
+    rows.toPandas().to_parquet(f"{scratch}/lake/raw/single.parquet", index=False)
+    found = {(r.table_name, r.column_name) for r in discover(spark, f"{scratch}/lake", "found").collect()}
+    assert found == {(f"{t}_parquet", c) for t in ("folder", "parted", "single") for c in ("id", "year")}
+    for table in ("folder", "parted", "single"):
+        assert spark.table(f"found.{table}_parquet").count() == 2
+
+
 def test_ingest_publish_and_discover(spark, sf001, scratch):
     members = {}
     for spec in CATALOGUE:
