@@ -13,6 +13,8 @@ scalar aggregate per round (the only values brought to the driver).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(members: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(members: DataFrame) -> DataFrame:
     """Connected components of the items of ``members`` (columns ``item``, ``grp``).
 
     Min-label propagation with pointer jumping: every item starts with its own value as
@@ -36,7 +38,7 @@ def connected_components(members: DataFrame, max_rounds: int = 200) -> DataFrame
     """
     edges = _checkpoint(members.select("item", "grp").distinct())
     labels = _checkpoint(edges.select("item").distinct().withColumn("label", F.col("item")))
-    for _ in range(max_rounds):
+    while True:
         grp_label = edges.join(labels, "item").groupBy("grp").agg(F.min("label").alias("glabel"))
         item_best = edges.join(grp_label, "grp").groupBy("item").agg(F.min("glabel").alias("best"))
         stepped = labels.join(item_best, "item", "left").select(
@@ -53,10 +55,9 @@ def connected_components(members: DataFrame, max_rounds: int = 200) -> DataFrame
         labels = new.drop("__changed")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def shortest_hops(members: DataFrame, source, max_rounds: int = 1000) -> DataFrame:
+def shortest_hops(members: DataFrame, source) -> DataFrame:
     """Breadth-first hops from ``source`` to every reachable item of ``members``.
 
     One hop moves from an item to any item sharing a group with it. Each round expands
@@ -68,7 +69,7 @@ def shortest_hops(members: DataFrame, source, max_rounds: int = 1000) -> DataFra
     seen = _checkpoint(spark.createDataFrame([(source, 0)], "item string, hops int"))
     frontier = seen.select("item")
     seen_groups = spark.createDataFrame([], "grp " + dict(edges.dtypes)["grp"])
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         groups = (
             edges.join(frontier, "item", "left_semi").select("grp").distinct()
             .join(seen_groups, "grp", "left_anti")
@@ -84,7 +85,6 @@ def shortest_hops(members: DataFrame, source, max_rounds: int = 1000) -> DataFra
         seen = _checkpoint(seen.unionByName(reached.withColumn("hops", F.lit(hop))))
         seen_groups = _checkpoint(seen_groups.unionByName(groups))
         frontier = reached
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
 def distinct_neighbours(members: DataFrame) -> DataFrame:
@@ -101,7 +101,6 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-6,
     check_every: int = 5,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """PageRank of the item graph with uniform teleport; isolated items spread uniformly.
 
@@ -131,7 +130,6 @@ def pagerank(
         F.col("src").alias("item"),
         (F.lit(c) + F.lit(linked_mass - n_linked * c) * F.col("deg") / F.lit(total_deg)).alias("r"),
     ))
-    rounds = 0
     while True:
         prev = ranks
         for _ in range(check_every):
@@ -142,14 +140,11 @@ def pagerank(
                 .groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("s"))
                 .select(F.col("dst").alias("item"), (F.lit(c) + F.lit(damping) * F.col("s")).alias("r"))
             )
-            rounds += 1
         ranks = _checkpoint(ranks)
         delta = ranks.join(prev.select("item", F.col("r").alias("r0")), "item").agg(
             F.max(F.abs(F.col("r") - F.col("r0")) / F.col("r")).alias("d")
         ).first()["d"]
         if delta is None or delta < tol:
             break
-        if rounds >= max_rounds:
-            raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")
     isolated = nodes.join(ranks.select("item"), "item", "left_anti").withColumn("score", F.lit(c))
     return ranks.select("item", F.col("r").alias("score")).unionByName(isolated)

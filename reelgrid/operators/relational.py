@@ -24,17 +24,6 @@ def _null_safe_on(keys: Sequence[str], right_prefix: str) -> Column:
     return cond
 
 
-# Largest lookup (in rows) that is shipped whole to every task instead of shuffled.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged
-    (the join then shuffles both sides). Meant for dimensions such as lookups: the row
-    count is one cheap job and proves the size bound before anything is broadcast."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def repeated_keys(df: DataFrame, keys: Sequence[str], min_count: int = 2) -> DataFrame:
     """Key tuples occurring at least ``min_count`` times (NULL equals NULL), with their count ``n``.
 
@@ -67,11 +56,11 @@ def map_category(
 ) -> DataFrame:
     """Left-join an exact-match lookup ``(on, value)`` and label misses ``default``.
 
-    The lookup is a curated dimension; it is broadcast once its row count is checked.
+    An empty value is always a miss. Spark broadcasts the lookup if its measured size in bytes allows.
     """
     out = out or value
-    lk = lookup.select(F.col(on).alias("__lk_key"), F.col(value).alias("__lk_value"))
-    joined = df.join(broadcast_if_small(lk), df[on] == lk["__lk_key"], "left")
+    lk = lookup.where(F.col(on) != "").select(F.col(on).alias("__lk_key"), F.col(value).alias("__lk_value"))
+    joined = df.join(lk, df[on] == lk["__lk_key"], "left")
     return joined.withColumn(out, F.coalesce(F.col("__lk_value"), F.lit(default))).drop(
         "__lk_key", "__lk_value"
     )

@@ -325,13 +325,13 @@ def movies_by_year_genre(films: DataFrame, genres: DataFrame, max_year: int = 20
 
 
 def movies_by_year_genre_job(spark: SparkSession, root: str) -> DataFrame:
-    return movies_by_year_genre(kept_films(spark, root), load(spark, root, "genres"))
+    return movies_by_year_genre(stg_movies(load_raw(spark, root, "movies")), load(spark, root, "genres"))
 
 
 MOVIES_BY_YEAR_GENRE_SQL = """
 SELECT m.date, g.genre, count(*) AS cnt_movies, count(m.minute) AS cnt_movies_w_length
 FROM stg_movies m LEFT JOIN (SELECT DISTINCT id, genre FROM genres WHERE id IS NOT NULL) g ON m.id = g.id
-WHERE m.date <= 2024 AND m.id IS NOT NULL
+WHERE m.date <= 2024
 GROUP BY m.date, g.genre
 """
 

@@ -3,14 +3,14 @@ suggestions for theme texts the lookup misses. All training and scoring run on S
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelgrid.operators.relational import broadcast_if_small
-
 from reelgrid.operators.similarity import near_duplicate_pairs
 from reelgrid.plans.films import kept_films
 from reelgrid.plans.staging import stg_theme_singles, stg_themes
@@ -33,50 +33,35 @@ def near_duplicate_films_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- rating model -----------------------------------------------------------------------------
 
-TOP_GENRES = 40
-TOP_COUNTRIES = 30
-
-
-def _top_values(df: DataFrame, col: str, k: int) -> list[str]:
-    """The ``k`` most frequent values of a low-cardinality column (a few strings to the driver)."""
-    rows = df.where(F.col(col).isNotNull()).groupBy(col).count().orderBy(F.col("count").desc(), col).limit(k)
-    return [r[col] for r in rows.collect()]
-
-
 def film_features(spark: SparkSession, root: str, films: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Numeric feature columns per kept film from the catalogue tables (no ratings used)."""
-    genres = load(spark, root, "genres").where(F.col("id").isNotNull()).select("id", "genre").distinct()
-    countries = load(spark, root, "countries").where(F.col("id").isNotNull()).select("id", "country").distinct()
-    top_g = _top_values(genres, "genre", TOP_GENRES)
-    top_c = _top_values(countries, "country", TOP_COUNTRIES)
-    g = genres.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_genres"),
-        *[F.max((F.col("genre") == v).cast("int")).alias(f"g{i}") for i, v in enumerate(top_g)],
-    )
-    c = countries.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_countries"),
-        *[F.max((F.col("country") == v).cast("int")).alias(f"c{i}") for i, v in enumerate(top_c)],
-    )
-    counts = []
-    for t in ("themes", "languages", "studios", "releases"):
-        counts.append(load(spark, root, t).where(F.col("id").isNotNull()).groupBy("id").agg(
-            F.count(F.lit(1)).alias(f"n_{t}")))
+    """Per kept film its ``labels`` (every genre and country, and the theme group) and numeric
+    columns, named in the second result. No ratings are used."""
+    themes = load_raw(spark, root, "themes")
+    kinds = {
+        "genre": load(spark, root, "genres"),
+        "country": load(spark, root, "countries"),
+        "theme": stg_theme_singles(themes, load(spark, root, "theme_groups")),
+    }
+    labels = reduce(DataFrame.unionAll, [
+        df.select("id", F.concat(F.lit(f"{kind} "), F.col(kind)).alias("label")) for kind, df in kinds.items()])
+    labels = labels.groupBy("id").agg(F.collect_set("label").alias("labels"))
+    counts = [
+        load(spark, root, t).groupBy("id").agg(F.count(F.lit(1)).alias(f"n_{t}"))
+        for t in ("genres", "countries", "themes", "languages", "studios", "releases")
+    ]
     first_release = load(spark, root, "releases").where(F.col("date").isNotNull()).groupBy("id").agg(
         F.min(F.year("date")).alias("first_release_year"))
-    singles = stg_theme_singles(load_raw(spark, root, "themes"), load(spark, root, "theme_groups"))
-    groups = _top_values(singles, "theme", 25)
-    th = singles.select("id", *[(F.col("theme") == v).cast("int").alias(f"t{i}") for i, v in enumerate(groups)])
     out = films.select("id", "date", "minute")
-    for frame in (g, c, first_release, th, *counts):
+    for frame in (first_release, *counts):
         out = out.join(frame, "id", "left")
-    feats = [x for x in out.columns if x != "id"]
-    out = out.select(
+    numbers = [x for x in out.columns if x != "id"]
+    out = out.join(labels, "id", "left").select(
         "id",
-        *[F.coalesce(F.col(x).cast("double"), F.lit(-1.0)).alias(x) for x in feats],
-        F.col("minute").isNull().cast("double").alias("minute_missing"),
-        F.col("date").isNull().cast("double").alias("date_missing"),
+        # One label that every film has keeps the vocabulary from being empty.
+        F.concat(F.array(F.lit("film")), F.coalesce("labels", F.array().cast("array<string>"))).alias("labels"),
+        *[F.coalesce(F.col(x).cast("double"), F.lit(-1.0)).alias(x) for x in numbers],
     )
-    return out, feats + ["minute_missing", "date_missing"]
+    return out, numbers
 
 
 def is_test_film(id_col: str = "id"):
@@ -86,16 +71,18 @@ def is_test_film(id_col: str = "id"):
 
 def rating_model(spark: SparkSession, root: str, model_path: str) -> DataFrame:
     """Train a random-forest model of member rating on the training films, save it
-    to ``model_path`` and return ``(id, predicted_rating)`` for every held-out film."""
-    films = kept_films(spark, root).where(F.col("rating").isNotNull() & ~F.isnan("rating"))
+    to ``model_path`` and return ``(id, predicted_rating)`` for every held-out film. A rating
+    that is not a number teaches nothing, but such a held-out film is still scored."""
+    films = kept_films(spark, root).where(F.col("rating").isNotNull())
     feats, names = film_features(spark, root, films)
     labelled = feats.join(films.select("id", F.col("rating").cast("double").alias("label")), "id")
     shared_root(spark)
     labelled = labelled.checkpoint(eager=True)
-    train = labelled.where(~is_test_film())
+    train = labelled.where(~is_test_film() & ~F.isnan("label"))
     test = labelled.where(is_test_film())
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep"),
+        CountVectorizer(inputCol="labels", outputCol="label_flags", binary=True),
+        VectorAssembler(inputCols=[*names, "label_flags"], outputCol="features"),
         RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8,
                               minInstancesPerNode=5, subsamplingRate=0.8, seed=7),
     ])
@@ -124,7 +111,7 @@ def theme_group_suggestions(themes: DataFrame, groups: DataFrame) -> DataFrame:
     no mapped themes, ``blank`` for NULL or empty values; both get no group.
     """
     rows = themes.where(F.col("id").isNotNull()).select("id", "theme").distinct()
-    lookup = broadcast_if_small(groups.select(F.col("theme").alias("__lk"), "theme_group"))
+    lookup = groups.select(F.col("theme").alias("__lk"), "theme_group")
     per_value = themes.groupBy("theme").agg(F.count(F.lit(1)).alias("n_rows"))
     missing = per_value.join(lookup, per_value["theme"] == F.col("__lk"), "left_anti")
 
@@ -150,7 +137,7 @@ def theme_group_suggestions(themes: DataFrame, groups: DataFrame) -> DataFrame:
         .where(F.col("__k") == 1).select("__norm", "__fix")
     )
     out = (
-        missing.join(broadcast_if_small(fixes), F.lower(F.trim(missing["theme"])) == F.col("__norm"), "left")
+        missing.join(fixes, F.lower(F.trim(missing["theme"])) == F.col("__norm"), "left")
         .join(best, missing["theme"] == F.col("__vt"), "left")
     )
     blank = F.col("theme").isNull() | (F.trim(F.col("theme")) == "")

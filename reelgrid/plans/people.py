@@ -14,6 +14,7 @@ from reelgrid.functions.columns import decade, is_person
 from reelgrid.operators.pairs import pair_counts
 from reelgrid.operators.relational import top_k_per_group
 from reelgrid.plans.films import kept_films
+from reelgrid.plans.staging import stg_movies_job
 from reelgrid.sources.tables import load
 
 DIRECTOR = "Director"
@@ -328,5 +329,5 @@ def approx_distinct_people_by_year(films: DataFrame, actors: DataFrame, crew: Da
 
 def approx_distinct_people_by_year_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_people_by_year(
-        kept_films(spark, root), load(spark, root, "actors"), load(spark, root, "crew")
+        stg_movies_job(spark, root), load(spark, root, "actors"), load(spark, root, "crew")
     )

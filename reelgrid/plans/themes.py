@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelgrid.operators.relational import broadcast_if_small
-
 from reelgrid.functions.columns import decade
 from reelgrid.plans.marts import flagship_inputs, movies_by_year_theme
 from reelgrid.plans.staging import stg_themes
@@ -117,7 +115,7 @@ def unmapped_theme_report(themes: DataFrame, groups: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_films")
     )
     exact = groups.select(F.col("theme").alias("__lk"))
-    missing = per_value.join(broadcast_if_small(exact), per_value["theme"] == F.col("__lk"), "left_anti")
+    missing = per_value.join(exact, per_value["theme"] == F.col("__lk"), "left_anti")
     fixes = (
         groups.groupBy(F.lower(F.trim("theme")).alias("__norm"))
         .agg(F.count_distinct("theme_group").alias("__groups"), F.min("theme_group").alias("__group"))
@@ -125,7 +123,7 @@ def unmapped_theme_report(themes: DataFrame, groups: DataFrame) -> DataFrame:
         .select("__norm", F.col("__group").alias("fixable_group"))
     )
     return missing.join(
-        broadcast_if_small(fixes), F.lower(F.trim(missing["theme"])) == F.col("__norm"), "left"
+        fixes, F.lower(F.trim(missing["theme"])) == F.col("__norm"), "left"
     ).select("theme", "n_rows", "n_films", "fixable_group")
 
 
