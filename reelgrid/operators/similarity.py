@@ -5,8 +5,8 @@
    one signature and their pairs come straight from the key (similarity 1).
 3. MinHash signatures (``bands * rows`` seeded 64-bit hashes, minimum over the set) are
    cut into bands; two sets become candidates when all hashes of some band agree. With
-   5 rows and 20 bands a pair at similarity 0.9 is missed with probability about 2e-8,
-   while a pair at 0.3 becomes a candidate with probability about 0.05.
+   4 rows and 16 bands a pair at similarity 0.9 is missed with probability about 4e-8,
+   while a pair at 0.3 becomes a candidate with probability about 0.12.
 4. Every candidate's similarity is computed exactly from the two sets, and only pairs at
    or above ``min_similarity`` are kept, so no reported pair or value is approximate.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.operators.graph import connected_components
 from reelgrid.session import shared_root
 
 
@@ -63,15 +64,11 @@ def jaccard(a: Column, b: Column) -> Column:
     return (inter / (F.size(a) + F.size(b) - inter)).cast("double")
 
 
-def near_duplicate_pairs(
-    docs: DataFrame, key: str, text: str, min_similarity: float = 0.7, width: int = 3,
-    bands: int = 16, rows: int = 4,
-) -> DataFrame:
-    """Pairs ``key_a < key_b`` of different keys whose texts' shingle sets have Jaccard
-    similarity at least ``min_similarity``; one row per pair with its highest similarity.
-
-    Texts with fewer than ``width`` words are ignored.
-    """
+def similar_sets(
+    docs: DataFrame, key: str, text: str, min_similarity: float, width: int = 3, bands: int = 16, rows: int = 4,
+) -> tuple[DataFrame, DataFrame]:
+    """``(k, set_key)``: each key's shingle set, equal sets being one; and ``(sa, sb, similarity)``: the
+    pairs of different sets with Jaccard similarity at least ``min_similarity``."""
     shared_root(docs.sparkSession)
     sh = word_shingles(docs, key, text, width)
     # Written once to the checkpoint folder: both the members and the sets read it.
@@ -90,6 +87,31 @@ def near_duplicate_pairs(
         .select("sa", "sb", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
+    return members, scored
+
+
+def near_duplicate_groups(docs: DataFrame, key: str, text: str, min_similarity: float = 0.8) -> DataFrame:
+    """``key, component``: the smallest key that each text reaches over pairs of at least
+    ``min_similarity``. Equal texts are linked through their set, not in pairs. Texts of fewer than
+    three words are left out."""
+    members, scored = similar_sets(docs, key, text, min_similarity)
+    # A set's first text also joins the sets similar to its own, which links the two sets.
+    first = members.groupBy("set_key").agg(F.min("k").alias("k"))
+    bridges = scored.join(first, F.col("sa") == F.col("set_key")).select("k", F.col("sb").alias("set_key"))
+    links = members.unionByName(bridges).select(F.col("k").alias("item"), F.col("set_key").alias("grp"))
+    return connected_components(links).withColumnRenamed("item", key)
+
+
+def near_duplicate_pairs(
+    docs: DataFrame, key: str, text: str, min_similarity: float = 0.7, width: int = 3,
+    bands: int = 16, rows: int = 4,
+) -> DataFrame:
+    """Pairs ``key_a < key_b`` of different keys whose texts' shingle sets have Jaccard
+    similarity at least ``min_similarity``; one row per pair with its highest similarity.
+
+    Texts with fewer than ``width`` words are ignored.
+    """
+    members, scored = similar_sets(docs, key, text, min_similarity, width, bands, rows)
     across = (
         scored.join(members.select(F.col("set_key").alias("sa"), F.col("k").alias("ka")), "sa")
         .join(members.select(F.col("set_key").alias("sb"), F.col("k").alias("kb")), "sb")

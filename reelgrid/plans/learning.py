@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgrid.operators.similarity import near_duplicate_pairs
+from reelgrid.plans.feed import accepted, latest_feed_rows, validate_feed
 from reelgrid.plans.films import kept_films
 from reelgrid.plans.staging import stg_theme_singles, stg_themes
 from reelgrid.session import run_folder, shared_root
@@ -96,6 +97,22 @@ def rating_model_job(spark: SparkSession, root: str) -> DataFrame:
     return rating_model(spark, root, f"{run_folder(spark, 'rating_model')}/model")
 
 
+def score_merged_films(spark: SparkSession, root: str, model_path: str) -> DataFrame:
+    """``id, rating, predicted_rating`` of every film that the later exports list, with the values it has
+    once they are merged. The model at ``model_path`` is loaded, not trained; no rating enters a prediction."""
+    films = latest_feed_rows(accepted(validate_feed(load(spark, root, "movie_feed"))))
+    feats, _ = film_features(spark, root, films)
+    scored = PipelineModel.load(model_path).transform(feats).select("id", F.col("prediction").alias("predicted_rating"))
+    return films.select("id", F.col("rating").cast("double").alias("rating")).join(scored, "id")
+
+
+def rating_model_scoring_job(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
+    model_path = f"{run_folder(spark, 'rating_model')}/model"
+    rating_model(spark, root, model_path)
+    return score_merged_films(spark, root, model_path)
+
+
 # --- theme group suggestions ----------------------------------------------------------------
 
 def theme_group_suggestions(themes: DataFrame, groups: DataFrame) -> DataFrame:

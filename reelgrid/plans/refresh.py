@@ -26,11 +26,11 @@ from reelgrid.plans.staging import (
     STG_THEME_SINGLES_TEMPLATE,
     STG_THEMES_TEMPLATE,
 )
-from reelgrid.schemas import CATALOGUE, FACT_TABLES, THEME_GROUPS_SCHEMA, TableSpec
+from reelgrid.schemas import CATALOGUE, FACT_TABLES, SPECS, THEME_GROUPS_SCHEMA, TableSpec
 from reelgrid.session import run_folder, shared_root
 from reelgrid.sources.archive import extract_members
 from reelgrid.sources.csv import read_csv, strict_cast
-from reelgrid.sources.lake import lake_path, register_parquet, write_lake_table
+from reelgrid.sources.lake import find_tables, lake_path, register_parquet, table_layout, write_lake_table
 from reelgrid.sources.tables import load, widen
 from reelgrid.sources.warehouse import LAKE, MAIN, RAW, STAGED, Warehouse, copy_by_name
 
@@ -101,6 +101,25 @@ def publish_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_tables(spark, wh, catalogue_paths(root))
 
 
+def take_over_lake(spark: SparkSession, wh: Warehouse, lake_root: str) -> DataFrame:
+    """Load all nine RAW tables from an existing lake, whatever layout each table has.
+
+    Tables are read with the catalogue's column types, so values that stand only in the names of
+    partition folders are not guessed at. Whatever is not a catalogue table is ignored; a missing
+    one fails the run before any RAW table is replaced. Returns ``(table_name, layout, row_count)``.
+    """
+    paths = {t: p for t, p in find_tables(spark, lake_root) if t in SPECS}
+    layouts = {t: table_layout(spark, p) for t, p in paths.items()}
+    if missing := sorted(t for t in SPECS if not layouts.get(t)):
+        raise ValueError(f"no Parquet table in the lake for: {', '.join(missing)}")
+    rows = []
+    for table, spec in SPECS.items():
+        register_parquet(spark, wh.database(LAKE), spec.catalog_name, paths[table])
+        stored = spark.read.schema(spec.lake_schema).parquet(paths[table]).select(*spec.lake_schema.names)
+        rows.append((table, layouts[table], wh.replace_table(widen(stored), RAW, table)))
+    return spark.createDataFrame(rows, "table_name string, layout string, row_count bigint")
+
+
 def lake_raw_reconciliation(spark: SparkSession, wh: Warehouse, lake_tables: dict[str, str]) -> DataFrame:
     """Per table: lake rows, RAW rows, and rows missing from or extra in RAW as multisets.
 

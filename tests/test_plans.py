@@ -8,7 +8,7 @@ def _plan(df):
 
 
 def test_flagship_prunes_and_pushes_down(spark, sf01):
-    plan = _plan(marts.movies_by_year_theme_job(spark, sf01))
+    plan = _plan(marts.movies_by_year_theme(*marts.flagship_inputs(spark, sf01)))
     assert "PushedFilters: [IsNotNull(date), LessThanOrEqual(date,2024)]" in plan
     assert "ReadSchema: struct<id:bigint,date:int,minute:bigint>" in plan
     assert "BroadcastExchange" in plan
