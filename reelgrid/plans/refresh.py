@@ -27,7 +27,7 @@ from reelgrid.plans.staging import (
     STG_THEMES_TEMPLATE,
 )
 from reelgrid.schemas import CATALOGUE, FACT_TABLES, SPECS, THEME_GROUPS_SCHEMA, TableSpec
-from reelgrid.session import run_folder, shared_root
+from reelgrid.session import run_folder, shared_root, written
 from reelgrid.sources.archive import extract_members
 from reelgrid.sources.csv import read_csv, strict_cast
 from reelgrid.sources.lake import find_tables, lake_path, register_parquet, table_layout, write_lake_table
@@ -208,10 +208,9 @@ def build_marts(spark: SparkSession, wh: Warehouse, theme_groups: DataFrame) ->
     raw = {s.name: wh.table(RAW, s.name) for s in CATALOGUE}
     create_staged_views(wh)
     # Counts, checks and marts all read the views' rows, so each view is computed once and kept.
-    models, kept = {}, run_folder(spark, "staged_models")
+    models = {}
     for view in ("stg_movies", "stg_themes", "stg_theme_singles"):
-        wh.table(STAGED, view).write.parquet(f"{kept}/{view}")
-        models[view] = spark.read.parquet(f"{kept}/{view}")
+        models[view] = written(wh.table(STAGED, view), view)
         out.append((STAGED, view, models[view].count()))
 
     relations = {**raw, **models}
