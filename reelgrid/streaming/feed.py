@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelgrid.plans.feed import accepted, as_raw_movies, latest_feed_rows, quarantined, validate_feed
+from reelgrid.plans.feed import accepted, as_raw_movies, latest_feed_rows, merge_feed, quarantined, validate_feed
 from reelgrid.plans.marts import MAX_YEAR
 from reelgrid.schemas import MOVIE_FEED_SCHEMA, RAW_MOVIES_SCHEMA
+from reelgrid.sources.warehouse import RAW, Warehouse
 from reelgrid.streaming.state import BatchVersions
 
 
@@ -59,96 +60,66 @@ def read_ingested(spark: SparkSession, sink: str, part: str = "ok") -> DataFrame
 
 # --- merge into RAW movies ----------------------------------------------------------------
 
-FEED_ROW_COLUMNS = ("id", "name", "date", "tagline", "description", "minute", "rating", "source_file", "line_no")
-FEED_ROW_SCHEMA = (
-    "id bigint, name string, date int, tagline string, description string, minute bigint, rating float, "
-    "source_file string, line_no bigint"
-)
-POSITION_STATE_SCHEMA = "source_file string, line_no long"
-
-
-def newest_feed_row(key, chunks, state):
-    """Per film id: emit this batch's newest export row if it is newer, in (source_file,
-    line_no) order, than the row already applied for the id, and remember its position.
-    Rows are read in chunks and only the newest is kept, so memory stays bounded."""
-    import pandas as pd
-
-    best = None
-    for pdf in chunks:
-        if not len(pdf):
-            continue
-        top = pdf.sort_values(["source_file", "line_no"]).iloc[-1]
-        if best is None or (top["source_file"], top["line_no"]) > (best["source_file"], best["line_no"]):
-            best = top
-    if best is None:
-        return
-    if state.exists and (best["source_file"], int(best["line_no"])) <= tuple(state.get):
-        return
-    state.update((best["source_file"], int(best["line_no"])))
-    yield pd.DataFrame([best[list(FEED_ROW_COLUMNS)].to_dict()])
-
-
 def start_feed_upsert(
-    spark: SparkSession, landing: str, initial_movies: DataFrame, state_root: str, checkpoint: str,
-    max_files: int | None = None, available_now: bool = True,
+    spark: SparkSession, landing: str, state_root: str, checkpoint: str, max_files: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Merge each batch's accepted export rows into RAW movies by id.
 
-    The applied export position of every fed id is kept in Spark's state store
-    (``applyInPandasWithState`` keyed by id), so a row older than what an id already holds
-    never replaces it, whatever the order in which files arrive. Each batch appends only
-    its winning rows to an override log keyed by batch id (replays overwrite their own
-    batch), and the table is read as the base with every logged id replaced by its newest
-    logged row (merge on read). ``compact_feed_upsert`` folds the log into a new base.
-    ``initial_movies`` is the base until the first compaction.
+    Each batch writes its newest row per id, with the row's export position, to a log keyed by batch
+    id; a replayed batch overwrites its own part. Readers replace every logged id by its newest row
+    in (source_file, line_no) order, so a late row never replaces a newer one, whatever the order in
+    which files arrive. ``compact_feed_upsert`` keeps the log at one row per id, and
+    ``publish_movies`` writes the merged table.
     """
     versions = BatchVersions(state_root)
-    ok = accepted(validate_feed(feed_stream(spark, landing, max_files))).where(F.col("id").isNotNull())
-    winners = ok.select(*FEED_ROW_COLUMNS).groupBy("id").applyInPandasWithState(
-        newest_feed_row, FEED_ROW_SCHEMA, POSITION_STATE_SCHEMA, "append", "NoTimeout"
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         if versions.is_committed(s, batch_id):
             return
-        versions.write(batch, "overrides", batch_id)
+        versions.write(latest_feed_rows(accepted(validate_feed(batch))), "log", batch_id)
         versions.commit(s, batch_id)
 
-    return _start(winners, handle, checkpoint, available_now, "feed_upsert")
+    return _start(feed_stream(spark, landing, max_files), handle, checkpoint, available_now, "feed_upsert")
 
 
-def _bases(spark: SparkSession, state_root: str) -> list[int]:
-    return BatchVersions(f"{state_root}/_bases").committed(spark)
+def _applied_rows(spark: SparkSession, state_root: str) -> DataFrame | None:
+    """The newest export row of every id fed so far, or None before the first batch."""
+    versions, folds = BatchVersions(state_root), BatchVersions(f"{state_root}/_folds")
+    folded = folds.latest_before(spark)
+    parts = [] if folded is None else [folds.path("log", folded)]
+    parts += [versions.path("log", b) for b in versions.committed(spark) if folded is None or b > folded]
+    return latest_feed_rows(spark.read.parquet(*parts)) if parts else None
 
 
 def current_movies(spark: SparkSession, state_root: str, initial_movies: DataFrame) -> DataFrame:
-    """RAW movies as of the last committed batch: the newest base with the logged rows of
-    later batches merged in by id."""
-    versions = BatchVersions(state_root)
-    bases = _bases(spark, state_root)
-    base_batch = bases[-1] if bases else -1
-    base = as_raw_movies(initial_movies) if base_batch < 0 else versions.read(spark, "base", base_batch)
-    logged = [b for b in versions.committed(spark) if b > base_batch]
-    if not logged:
-        return base
-    overrides = spark.read.parquet(*[versions.path("overrides", b) for b in logged])
-    newest = latest_feed_rows(overrides)
-    return base.join(newest.select("id"), "id", "left_anti").unionByName(as_raw_movies(newest))
-
-
-def compact_feed_upsert(spark: SparkSession, state_root: str, initial_movies: DataFrame) -> int | None:
-    """Write the current table as a new base at the last committed batch, so later reads
-    merge only newer overrides. Returns that batch id (None when nothing was applied)."""
-    versions = BatchVersions(state_root)
-    last = versions.latest_before(spark)
-    if last is None:
-        return None
-    versions.write(current_movies(spark, state_root, initial_movies), "base", last)
-    BatchVersions(f"{state_root}/_bases").commit(spark, last)
+    """RAW movies as of the last committed batch: ``initial_movies`` with the logged rows merged in by id."""
+    newest = _applied_rows(spark, state_root)
+    return as_raw_movies(initial_movies) if newest is None else merge_feed(initial_movies, newest)
+
+
+def compact_feed_upsert(spark: SparkSession, state_root: str) -> int | None:
+    """Fold the log of all committed batches into one row per id, so later reads open fewer files.
+
+    Export positions are kept, so rows that arrive later still lose to newer ones. Returns the last
+    folded batch id (None when nothing was applied).
+    """
+    last = BatchVersions(state_root).latest_before(spark)
+    folds = BatchVersions(f"{state_root}/_folds")
+    if last is not None and not folds.is_committed(spark, last):
+        folds.write(_applied_rows(spark, state_root), "log", last)
+        folds.commit(spark, last)
     return last
 
 
+def publish_movies(spark: SparkSession, wh: Warehouse, state_root: str, initial_movies: DataFrame) -> DataFrame:
+    """Replace ``raw.movies`` with the merged table and return it. ``initial_movies`` is the table before
+    the stream began, not an earlier result, so publishing again changes nothing."""
+    wh.replace_table(current_movies(spark, state_root, initial_movies), RAW, "movies")
+    return wh.table(RAW, "movies")
+
+
 # --- year-and-theme counts with retraction -----------------------------------------------
 
 MART_STATE_SCHEMA = "date bigint, theme string, cnt_movies bigint, sum_minute bigint, cnt_movies_w_length bigint"

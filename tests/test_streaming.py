@@ -8,6 +8,7 @@ from reelgrid.plans import feed
 from reelgrid.plans.marts import movies_by_year_theme
 from reelgrid.plans.staging import stg_movies, stg_theme_singles
 from reelgrid.sources.tables import load, load_raw
+from reelgrid.sources.warehouse import Warehouse
 from reelgrid.streaming import feed as sfeed
 from tests.helpers import assert_same_rows
 
@@ -49,15 +50,20 @@ def test_feed_upsert_in_any_order_equals_batch_merge(spark, sf01, scratch):
     landing, state, ck = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ck"
     initial = load_raw(spark, sf01, "movies")
     _land(spark, sf01, landing, names[:3])
-    q = sfeed.start_feed_upsert(spark, landing, initial, state, ck, max_files=1, available_now=False)
+    q = sfeed.start_feed_upsert(spark, landing, state, ck, max_files=1, available_now=False)
     _stop_after_first_batch(q)
+    # The files landed from here on are older exports, which must lose after a compaction too.
+    assert sfeed.compact_feed_upsert(spark, state) is not None
     _land(spark, sf01, landing, names[3:])
-    sfeed.start_feed_upsert(spark, landing, initial, state, ck, max_files=1).awaitTermination()
+    sfeed.start_feed_upsert(spark, landing, state, ck, max_files=1).awaitTermination()
     ok = feed.accepted(feed.validate_feed(load(spark, sf01, "movie_feed")))
     expected = feed.merge_feed(initial, ok).collect()
     assert_same_rows(sfeed.current_movies(spark, state, initial), expected, "stream upsert")
-    assert sfeed.compact_feed_upsert(spark, state, initial) is not None
+    assert sfeed.compact_feed_upsert(spark, state) is not None
     assert_same_rows(sfeed.current_movies(spark, state, initial), expected, "after compaction")
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    for _ in range(2):
+        assert_same_rows(sfeed.publish_movies(spark, wh, state, initial), expected, "published")
 
 
 def test_year_theme_counts_retract_repeated_ids(spark, sf01, odd, scratch):
