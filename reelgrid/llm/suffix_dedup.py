@@ -3,8 +3,9 @@
 Three passes over blocks of documents share one exchange of the texts:
 
 1. Each window of ``length`` bytes is filed under the least hash of its 32-byte pieces, which equal
-   windows share. Neighbouring windows mostly share it too and form one piece of text. Blocks learn
-   which of these keys occur more than once in the whole corpus.
+   windows share. Neighbouring windows mostly share it too and form one piece of text. Hashes that
+   very many texts have come last, so the windows around a common phrase are filed by what surrounds
+   it. Blocks learn which of these keys occur more than once in the whole corpus.
 2. Only pieces under such keys are sent to the key's bucket, equal pieces of a block once. A bucket
    sorts the suffixes of small shards, merges the shards' transforms and reads the repeats off the
    merged order.
@@ -29,6 +30,9 @@ LENGTH = 100
 GRAM = 32  # bytes under one hash
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 1 << 19
+SAMPLE = 0.001  # share of the texts in which frequent hashes are looked for
+OFTEN = 25  # texts of the sample that make a hash frequent: about 4 MB of pieces under one key
+NONE = np.zeros(0, np.uint64)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)  # the least of many hashes is low; times this it can be anywhere
 _GEAR = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
 
@@ -49,11 +53,45 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def pieces(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def filing_hashes(data: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """gram_hashes() in an order that puts the sorted ``frequent`` ones after all others."""
+    h = gram_hashes(data)
+    if len(frequent):
+        marks = np.zeros(1 << 16, bool)
+        marks[frequent >> np.uint64(48)] = True
+        some = np.flatnonzero(marks[h >> np.uint64(48)])
+        place = np.minimum(np.searchsorted(frequent, h[some]), len(frequent) - 1)
+        some = some[frequent[place] == h[some]]
+        h >>= np.uint64(1)
+        h[some] |= np.uint64(1 << 63)
+    return h
+
+
+def frequent_hashes(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of 32-byte pieces that very many different texts have, judged by a sample.
+
+    They only decide where windows are compared, not which are equal.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("text"):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                if len(data) >= GRAM:
+                    found = np.unique(gram_hashes(data)[: len(data) - GRAM + 1])
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+
+    sample = texts.select("text").sample(SAMPLE, seed=1).distinct()
+    found = sample.mapInArrow(distinct, "hash long").groupBy("hash").count().where(F.col("count") >= OFTEN)
+    return np.sort(np.array([r[0] for r in found.select("hash").collect()], np.int64).view(np.uint64))
+
+
+def pieces(data: np.ndarray, at: np.ndarray, length: int, frequent: np.ndarray = NONE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one least hash: their first windows, numbers of windows and the hashes."""
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    least, width, span = gram_hashes(data)[: len(data) - GRAM + 1], 1, length - GRAM + 1
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), NONE
+    hashes = filing_hashes(data, frequent)[: len(data) - GRAM + 1]
+    least, width, span = hashes, 1, length - GRAM + 1
     while width < span:
         step = min(width, span - width)
         least = np.minimum(least[:-step], least[step:])
@@ -98,7 +136,7 @@ def merged_repeats(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np
     for s, order in zip(shards, orders):
         s = s.astype(np.uint16)
         before.append((np.roll(s, 2) << np.uint16(8) | np.roll(s, 1))[order])
-    shard = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
+    shard = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), [len(s) for s in shards])
     group = np.zeros(len(shard), np.int32)
     here = [shard == i for i in range(len(shards))]
     two = np.zeros(len(shard), np.uint16)
@@ -121,11 +159,11 @@ def _sorted_rows(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(table, [("doc", "ascending"), ("copy", "ascending")]))
 
 
-def _block_pieces(table: pa.Table, length: int) -> Iterator[tuple]:
+def _block_pieces(table: pa.Table, length: int, frequent: np.ndarray) -> Iterator[tuple]:
     first = 0
     for batch in slices(iter(_sorted_rows(table).to_batches()), limit=2 << 20):
         data, at = utf8(batch.column("text"))
-        yield first, batch, data, at, *pieces(data, at, length)
+        yield first, batch, data, at, *pieces(data, at, length, frequent)
         first += batch.num_rows
 
 
@@ -145,10 +183,10 @@ def self_repeating(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return np.cumsum(found)[:-1] > 0
 
 
-def _keys(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _keys(table: pa.Table, length: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of a block's pieces, and how many pieces have them; one that repeats in itself counts twice."""
-    found, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for _, _, data, _, starts, _, own in _block_pieces(table, length):
+    found, counts = [NONE], [np.zeros(0, np.int64)]
+    for _, _, data, _, starts, _, own in _block_pieces(table, length, frequent):
         found.append(own)
         counts.append(1 + self_repeating(data, starts, length))
     keys, inverse = np.unique(np.concatenate(found), return_inverse=True)
@@ -164,7 +202,7 @@ def _ranges(block: int, docs, copies, starts, ends) -> pa.Table:
     return pa.table({"block": pa.array([block], pa.int32())} | {k: pa.array([v.astype(np.int64).tobytes()], pa.binary()) for k, v in columns.items()})
 
 
-def earlier_windows(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def earlier_windows(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray, place: np.ndarray, length: int, frequent: np.ndarray = NONE) -> tuple[np.ndarray, np.ndarray]:
     """Windows of distinct pieces that stand earlier: piece numbers and offsets.
 
     ``text`` has the pieces in a row, ``sizes`` bytes each; ``place`` has a row (document, copy, start) for
@@ -180,7 +218,7 @@ def earlier_windows(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray, place
     for some in np.split(np.arange(len(sizes)), np.unique(np.searchsorted(starts, np.arange(SHARD_BYTES, len(text), SHARD_BYTES)))):
         if len(some):
             a = starts[some[0]]
-            found = gram_hashes(text[a : starts[some[-1]] + sizes[some[-1]]]) * SPREAD == np.repeat(keys[some], sizes[some])
+            found = filing_hashes(text[a : starts[some[-1]] + sizes[some[-1]]], frequent) * SPREAD == np.repeat(keys[some], sizes[some])
             again[some] = np.add.reduceat(found.astype(np.int32), starts[some] - a) > 1
     chosen = np.flatnonzero((n[inverse] > 1) | again)
     if not len(chosen):
@@ -238,15 +276,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
     )
 
+    frequent = frequent_hashes(slim)
+
     def ask(table: pa.Table) -> pa.Table:
-        return dealt(table["block"][0].as_py(), *_keys(table, length), buckets)
+        return dealt(table["block"][0].as_py(), *_keys(table, length, frequent), buckets)
 
     def send(table: pa.Table, answered: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()
-        keys, _ = _keys(table, length)
+        keys, _ = _keys(table, length, frequent)
         often = keys[sums_of(answered, keys) > 1]
         parts, texts = [], []
-        for _, batch, data, at, starts, windows, own in _block_pieces(table, length):
+        for _, batch, data, at, starts, windows, own in _block_pieces(table, length, frequent):
             if len(often):
                 place = np.minimum(np.searchsorted(often, own), len(often) - 1)
                 some = often[place] == own
@@ -297,7 +337,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         same_place = (doc[order] == doc[lead]) & (copy[order] == copy[lead]) & (start[order] == start[lead])
         later, kept = order[repeats & ~same_place], np.sort(order[~repeats])
         place = np.array([doc[kept], copy[kept], start[kept]]).T
-        piece, offset = earlier_windows(joined(text, first[kept], size[kept]), size[kept], own[kept].view(np.uint64), place, length)
+        piece, offset = earlier_windows(joined(text, first[kept], size[kept]), size[kept], own[kept].view(np.uint64), place, length, frequent)
         order = np.lexsort((offset, piece))
         piece, offset = piece[order], offset[order]
         opens = np.concatenate([[True], (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1)])[: len(piece)]

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from reelgrid.llm import suffix_dedup
-from reelgrid.llm.suffix_dedup import merged_repeats, remove_repeats
+from reelgrid.llm.suffix_dedup import frequent_hashes, merged_repeats, pieces, remove_repeats
 
 from .helpers import by_id, documents, passage, texts
 
@@ -59,3 +59,23 @@ def test_repeated_ids_and_empty_table(spark):
     n = len(text)
     assert got == [(-1, n, 0), (7, n, n), (7, n, n), (9, 0, 0), (9, n + 4, n)]
     assert remove_repeats(docs.where("false")).count() == 0
+
+
+def test_more_shards_than_a_byte_counts():
+    shards = [np.frombuffer(b"%04d" % (i % 290), np.uint8) for i in range(300)]
+    places, group = merged_repeats(shards, 4)
+    _, counts = np.unique(group[places % 4 == 0], return_counts=True)
+    assert sorted(counts.tolist()) == [1] * 280 + [2] * 10
+
+
+def test_common_phrase_is_filed_by_its_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SAMPLE", 1.0)
+    monkeypatch.setattr(suffix_dedup, "OFTEN", 20)
+    phrase = " this phrase of some sixty bytes stands in very many texts "
+    rows = [passage(i, 25) + phrase + passage(1000 + i, 25) for i in range(300)]
+    rows += [passage(i, 25)[-50:] + phrase + passage(1000 + i, 25)[:30] for i in range(0, 300, 9)] + [phrase * 4, phrase * 5]
+    docs = documents(spark, rows)
+    frequent = frequent_hashes(docs)
+    keys = [pieces(np.frombuffer(r.encode(), np.uint8), np.array([0, len(r)]), 100, frequent)[2] for r in rows[:300]]
+    assert np.unique(np.concatenate(keys), return_counts=True)[1].max() < 10
+    assert results(remove_repeats(docs)) == expected(rows)
