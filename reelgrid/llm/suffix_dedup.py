@@ -86,10 +86,14 @@ def frequent_hashes(texts: DataFrame) -> np.ndarray:
     return np.sort(np.array([r[0] for r in found.select("hash").collect()], np.int64).view(np.uint64))
 
 
-def pieces(data: np.ndarray, at: np.ndarray, length: int, frequent: np.ndarray = NONE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one least hash: their first windows, numbers of windows and the hashes."""
+def pieces(data: np.ndarray, at: np.ndarray, length: int, frequent: np.ndarray = NONE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one least hash: their first windows, numbers of windows, the hashes, and which may repeat in themselves.
+
+    If two windows of a run are equal, the first place of the least hash in the earlier one lies before the
+    later one. So a run can only repeat in itself if the least hash starts a window of it other than the last.
+    """
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), NONE
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), NONE, np.zeros(0, bool)
     hashes = filing_hashes(data, frequent)[: len(data) - GRAM + 1]
     least, width, span = hashes, 1, length - GRAM + 1
     while width < span:
@@ -102,7 +106,9 @@ def pieces(data: np.ndarray, at: np.ndarray, length: int, frequent: np.ndarray =
     starts = np.unique(np.concatenate([[0], changes, inner, closed[closed < len(least)]]))
     ends = np.append(starts[1:], len(least))
     inside = starts + length <= at[np.searchsorted(at, starts, side="right")]
-    return starts[inside], (ends - starts)[inside], least[starts[inside]] * SPREAD
+    starts, ends = starts[inside], ends[inside]
+    leading = np.concatenate([[0], np.cumsum(hashes[: len(least)] == least)])
+    return starts, ends - starts, least[starts] * SPREAD, leading[ends - 1] > leading[starts]
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -167,28 +173,12 @@ def _block_pieces(table: pa.Table, length: int, frequent: np.ndarray) -> Iterato
         first += batch.num_rows
 
 
-def self_repeating(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Pieces that may hold the same window twice, because the text there repeats at a short distance.
-
-    Such text runs for over ``length`` bytes, so a look at every 32nd place finds it.
-    """
-    span, found = length - GRAM + 1, np.zeros(len(starts) + 1, np.int64)
-    h = gram_hashes(data)
-    here = np.arange(0, max(0, len(h) - span), GRAM)
-    same = np.zeros(len(here), bool)
-    for step in range(1, span):
-        same |= h[here] == h[here + step]
-    np.add.at(found, np.maximum(np.searchsorted(starts, here[same] - span, side="right") - 1, 0), 1)
-    np.add.at(found, np.searchsorted(starts, here[same] + span, side="right"), -1)
-    return np.cumsum(found)[:-1] > 0
-
-
 def _keys(table: pa.Table, length: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of a block's pieces, and how many pieces have them; one that repeats in itself counts twice."""
+    """Distinct keys of a block's pieces, and how many pieces have them; one that may repeat in itself counts twice."""
     found, counts = [NONE], [np.zeros(0, np.int64)]
-    for _, _, data, _, starts, _, own in _block_pieces(table, length, frequent):
+    for *_, own, twice in _block_pieces(table, length, frequent):
         found.append(own)
-        counts.append(1 + self_repeating(data, starts, length))
+        counts.append(1 + twice)
     keys, inverse = np.unique(np.concatenate(found), return_inverse=True)
     return keys, np.bincount(inverse, weights=np.concatenate(counts), minlength=len(keys))
 
@@ -286,7 +276,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         keys, _ = _keys(table, length, frequent)
         often = keys[sums_of(answered, keys) > 1]
         parts, texts = [], []
-        for _, batch, data, at, starts, windows, own in _block_pieces(table, length, frequent):
+        for _, batch, data, at, starts, windows, own, _ in _block_pieces(table, length, frequent):
             if len(often):
                 place = np.minimum(np.searchsorted(often, own), len(often) - 1)
                 some = often[place] == own

@@ -79,3 +79,14 @@ def test_common_phrase_is_filed_by_its_surroundings(spark, monkeypatch):
     keys = [pieces(np.frombuffer(r.encode(), np.uint8), np.array([0, len(r)]), 100, frequent)[2] for r in rows[:300]]
     assert np.unique(np.concatenate(keys), return_counts=True)[1].max() < 10
     assert results(remove_repeats(docs)) == expected(rows)
+
+
+def test_repeats_within_table_rows(spark):
+    rows = []
+    for seed in (129, 551, 673, 2274, 2544):  # made-up tables: a row template with one of two values in each row
+        rng = random.Random(seed)
+        template = "".join(rng.choice("abcdefghij<>/= ") for _ in range(rng.randrange(32, 41)))
+        size = rng.randrange(1, 30)
+        values = ["".join(rng.choice("0123456789") for _ in range(size)) for _ in range(2)]
+        rows.append("".join(template + rng.choice(values) for _ in range(rng.randrange(4, 12))))
+    assert results(remove_repeats(documents(spark, rows))) == expected(rows)
