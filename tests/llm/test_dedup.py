@@ -81,3 +81,13 @@ def test_repeated_passages_of_odd_rows(spark):
     assert {14, 15} <= set(covered)
     assert not set(covered) & {*range(12), 16, 17, 18, 19, 20}
     assert repeated_passages(documents(spark).where("false")).count() == 0
+
+
+def test_repeated_passages_reach_to_their_last_equal_byte(spark):
+    shared = [passage(300 + i, 60)[:199] + "." for i in range(30)]
+    rows = [f"{passage(i, 40)} <{s}> {passage(50 + i, 40)}" for i, s in enumerate(shared)]
+    rows += [f"{passage(100 + i, 30)} [{s}] {passage(150 + i, 30)}" for i, s in enumerate(shared)]
+    got = repeated_passages(documents(spark, rows)).collect()
+    assert {r.doc_id: (r.start, r.n_bytes, r.first_docs) for r in got} == {
+        30 + i: (rows[30 + i].index("[") + 1, 200, [i]) for i in range(30)
+    }
