@@ -88,3 +88,17 @@ def top_k_per_group(
     """The first ``k`` rows of each group under ``order``, numbered 1..k in ``rank_col``."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two tables of the same columns as multisets of whole rows, NULLs equal.
+
+    One row: ``rows_before, rows_after, rows_removed, rows_added``. Each distinct row counts its copies on both
+    sides in one grouped aggregate, so no join over all columns is needed.
+    """
+    tagged = before.withColumn("__was", F.lit(1)).unionByName(after.withColumn("__was", F.lit(0)))
+    copies = tagged.groupBy(*before.columns).agg(F.sum("__was").alias("was"), F.sum(1 - F.col("__was")).alias("is"))
+    gone = F.greatest(F.col("was") - F.col("is"), F.lit(0))
+    new = F.greatest(F.col("is") - F.col("was"), F.lit(0))
+    sums = {"rows_before": F.col("was"), "rows_after": F.col("is"), "rows_removed": gone, "rows_added": new}
+    return copies.agg(*[F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name) for name, value in sums.items()])

@@ -27,28 +27,15 @@ from reelgrid.sources.warehouse import Warehouse
 # Last release year the flagship mart reports; later years are announced films.
 MAX_YEAR = 2024
 
-# The flagship as a relation for the reference SQL of reports that read it: every film looks up its
-# group, then films are summed.
-FILMS_BY_YEAR_AND_GROUP_SQL = """
-SELECT date, theme, count(*) AS cnt_movies, CAST(sum(minute) AS BIGINT) AS total_length_min,
-       count(*) FILTER (WHERE minute IS NOT NULL) AS cnt_movies_w_length
-FROM (
-    SELECT date, minute, (SELECT min(pick.theme) FROM stg_theme_singles pick WHERE pick.id = film.id) AS theme
-    FROM stg_movies film WHERE date BETWEEN 0 AND 2024
-) looked_up
-GROUP BY date, theme
-"""
-
 
 def with_models(sql: str) -> str:
-    """Wrap ``sql`` so that it can read the staged models and the flagship mart by name.
+    """Wrap ``sql`` so that it can read the staged models by name.
 
     The result is self-contained SQL over the stored catalogue tables (Spark or DuckDB).
     """
     return (
         f"WITH stg_movies AS ({STG_MOVIES_SQL}), stg_themes AS ({STG_THEMES_SQL}), "
-        f"stg_theme_singles AS ({STG_THEME_SINGLES_SQL}), "
-        f"movies_by_year_theme AS ({FILMS_BY_YEAR_AND_GROUP_SQL}) "
+        f"stg_theme_singles AS ({STG_THEME_SINGLES_SQL}) "
         f"SELECT * FROM ({sql}) q"
     )
 

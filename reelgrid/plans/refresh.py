@@ -1,16 +1,18 @@
 """The catalogue refresh: archive to lake (ingest), lake to RAW (publish), RAW to the staged
 models and marts (build), and the audits that go with them.
 
-Every stage writes through replace-by-new-version (see ``Warehouse``) or overwrites the
-lake table it owns, so re-running a stage after a stop never duplicates rows. The full
-refresh records a small report per finished stage under ``<root>/_progress`` and, when
-started again, re-attaches the finished stages' tables and resumes at the first stage
-without a report.
+Every stage replaces tables by new versions (see ``sources.versions``), so re-running a stage after a
+stop never duplicates rows. The full refresh logs under ``<root>/_stages`` when a stage begins and what it
+wrote when it ends. Started again, it re-attaches the finished stages' tables and resumes at the first
+stage that is not finished for these inputs. A reload does the same over an earlier refresh, reports what
+changed, and deletes the files it no longer needs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from reelgrid.operators.quality import ERROR
+from reelgrid.operators.relational import row_differences
 from reelgrid.plans.checks import DECLARED_CHECKS, UPSTREAM, quality_report
 from reelgrid.plans.marts import movies_by_year, movies_by_year_theme
 from reelgrid.plans.staging import (
@@ -27,11 +30,19 @@ from reelgrid.plans.staging import (
     STG_THEMES_TEMPLATE,
 )
 from reelgrid.schemas import CATALOGUE, FACT_TABLES, SPECS, THEME_GROUPS_SCHEMA, TableSpec
-from reelgrid.session import run_folder, shared_root, written
+from reelgrid.session import discard, remember, run_folder, shared_root
 from reelgrid.sources.archive import extract_members
 from reelgrid.sources.csv import read_csv, strict_cast
-from reelgrid.sources.lake import find_tables, lake_path, register_parquet, table_layout, write_lake_table
+from reelgrid.sources.lake import (
+    find_tables,
+    lake_location,
+    lake_path,
+    register_parquet,
+    table_layout,
+    write_lake_table,
+)
 from reelgrid.sources.tables import load, widen
+from reelgrid.sources.versions import current_version, unused_versions
 from reelgrid.sources.warehouse import LAKE, MAIN, RAW, STAGED, Warehouse, copy_by_name
 
 LAYER_REPORT_SCHEMA = "layer string, table_name string, row_count bigint"
@@ -55,15 +66,18 @@ def ingest_tables(
 
     Only the members the specs name are extracted; a missing one fails the run. A CSV file
     with quoted line breaks is read by one task, so members are extracted in parts of
-    ``PART_BYTES`` that parse in parallel, and small tables convert side by side.
-    Returns ``(table_name, row_count)``.
+    ``PART_BYTES`` that parse in parallel, and small tables convert side by side. The extracted files are
+    deleted at the end, also when the run fails. Returns ``(table_name, row_count)``.
     """
     extract_root = (extract_root or f"{lake_root.rstrip('/')}/_extract").rstrip("/")
-    members = [s.csv_member for s in specs]
-    extracted = extract_members(spark, [archive], members, extract_root, part_bytes=PART_BYTES).collect()
-    parts = {r.member: r.path for r in extracted}
-    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        counts = list(pool.map(lambda s: convert_member(spark, parts[s.csv_member], s, lake_root), specs))
+    folder = remember(f"{extract_root}/run-{uuid.uuid4().hex}")
+    try:
+        extracted = extract_members(spark, [archive], [s.csv_member for s in specs], folder, part_bytes=PART_BYTES).collect()
+        parts = {r.member: r.path for r in extracted}
+        with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+            counts = list(pool.map(lambda s: convert_member(spark, parts[s.csv_member], s, lake_root), specs))
+    finally:
+        discard(spark, folder)
     return spark.createDataFrame(
         [(s.name, n) for s, n in zip(specs, counts)], "table_name string, row_count bigint"
     )
@@ -121,31 +135,19 @@ def take_over_lake(spark: SparkSession, wh: Warehouse, lake_root: str) -> DataFr
 
 
 def lake_raw_reconciliation(spark: SparkSession, wh: Warehouse, lake_tables: dict[str, str]) -> DataFrame:
-    """Per table: lake rows, RAW rows, and rows missing from or extra in RAW as multisets.
-
-    Lake rows (widened) count +1 and RAW rows -1 per distinct full row in a single grouped
-    aggregate, so no join over all columns is needed.
-    """
+    """Per table: lake rows, RAW rows, and rows missing from or extra in RAW as multisets."""
     frames = []
     for table, path in lake_tables.items():
         lake = widen(spark.read.parquet(path))
-        raw = wh.table(RAW, table).select(*lake.columns)
-        tagged = lake.withColumn("__l", F.lit(1)).withColumn("__r", F.lit(0)).unionByName(
-            raw.withColumn("__l", F.lit(0)).withColumn("__r", F.lit(1))
-        )
-        per_row = tagged.groupBy(*lake.columns).agg(F.sum("__l").alias("l"), F.sum("__r").alias("r"))
-        frames.append(
-            per_row.agg(
-                F.sum("l").alias("lake_rows"), F.sum("r").alias("raw_rows"),
-                F.sum(F.greatest(F.col("l") - F.col("r"), F.lit(0))).alias("missing_in_raw"),
-                F.sum(F.greatest(F.col("r") - F.col("l"), F.lit(0))).alias("extra_in_raw"),
-            ).select(F.lit(table).alias("table_name"),
-                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                       for c in ("lake_rows", "raw_rows", "missing_in_raw", "extra_in_raw")])
-        )
+        found = row_differences(lake, wh.table(RAW, table).select(*lake.columns))
+        frames.append(found.toDF("lake_rows", "raw_rows", "missing_in_raw", "extra_in_raw").select(F.lit(table).alias("table_name"), "*"))
+    return _stacked(frames)
+
+
+def _stacked(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
     return out
 
 
@@ -186,12 +188,20 @@ def _report_rows(df: DataFrame) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def staged_models(movies: str, themes: str, theme_groups: str) -> dict[str, str]:
+    """SQL of the three staged models over the named relations."""
+    return {
+        "stg_movies": STG_MOVIES_TEMPLATE.format(movies=movies),
+        "stg_themes": STG_THEMES_TEMPLATE.format(themes=themes),
+        "stg_theme_singles": STG_THEME_SINGLES_TEMPLATE.format(themes=themes, theme_groups=theme_groups),
+    }
+
+
 def create_staged_views(wh: Warehouse) -> None:
     """Publish the three staged models as views over the RAW tables and the lookup."""
-    movies, themes, groups = wh.name(RAW, "movies"), wh.name(RAW, "themes"), wh.name(STAGED, "theme_groups")
-    wh.create_view(STAGED, "stg_movies", STG_MOVIES_TEMPLATE.format(movies=movies))
-    wh.create_view(STAGED, "stg_themes", STG_THEMES_TEMPLATE.format(themes=themes))
-    wh.create_view(STAGED, "stg_theme_singles", STG_THEME_SINGLES_TEMPLATE.format(themes=themes, theme_groups=groups))
+    models = staged_models(wh.name(RAW, "movies"), wh.name(RAW, "themes"), wh.name(STAGED, "theme_groups"))
+    for view, sql in models.items():
+        wh.create_view(STAGED, view, sql)
 
 
 def build_marts(spark: SparkSession, wh: Warehouse, theme_groups: DataFrame) -> DataFrame:
@@ -207,10 +217,11 @@ def build_marts(spark: SparkSession, wh: Warehouse, theme_groups: DataFrame) ->
     out.append((STAGED, "theme_groups", wh.replace_table(theme_groups, STAGED, "theme_groups")))
     raw = {s.name: wh.table(RAW, s.name) for s in CATALOGUE}
     create_staged_views(wh)
-    # Counts, checks and marts all read the views' rows, so each view is computed once and kept.
-    models = {}
+    # Counts, checks and marts all read the views' rows, so each view is computed once and kept for this run.
+    models, kept = {}, remember(run_folder(spark, "staged"))
     for view in ("stg_movies", "stg_themes", "stg_theme_singles"):
-        models[view] = written(wh.table(STAGED, view), view)
+        wh.table(STAGED, view).write.parquet(f"{kept}/{view}")
+        models[view] = spark.read.parquet(f"{kept}/{view}")
         out.append((STAGED, view, models[view].count()))
 
     relations = {**raw, **models}
@@ -235,6 +246,7 @@ def build_marts(spark: SparkSession, wh: Warehouse, theme_groups: DataFrame) ->
                 "failures bigint, status string",
     )
     wh.replace_table(report, MAIN, "quality_report")
+    discard(spark, kept)
     return spark.createDataFrame(out, LAYER_REPORT_SCHEMA)
 
 
@@ -253,22 +265,51 @@ def _input_mark(spark: SparkSession, archive: str, theme_groups: DataFrame) -> s
     return hashlib.sha256(repr((sorted(map(tuple, files)), tuple(groups))).encode()).hexdigest()
 
 
-def _stage_report(spark: SparkSession, path: str, mark: str) -> DataFrame | None:
-    """The stage's report if the stage finished for this input. A report is written in one file by
-    one committed job and always has rows, so an absent or empty folder means not finished."""
-    try:
-        df = spark.read.schema(f"{LAYER_REPORT_SCHEMA}, input string").parquet(path).where(F.col("input") == mark)
-    except AnalysisException:
-        return None
-    return df.drop("input") if df.limit(1).count() > 0 else None
+STAGES = ("ingest", "publish", "build")
+_LOG = "at bigint, run string, stage string, input string, layer string, table_name string, row_count bigint, location string"
+
 
+class StageLog:
+    """What the stages under ``root`` did: an entry when one begins, and one per relation when it ends.
 
-def _mark(spark: SparkSession, rows: DataFrame, path: str, mark: str) -> DataFrame:
-    rows.withColumn("input", F.lit(mark)).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).drop("input")
+    Entries are only added, each time by one committed write. The last beginning of a stage counts, so a stage
+    that was begun for other inputs and then stopped is not taken for finished.
+    """
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.path = spark, f"{root}/_stages"
 
-STAGES = ("ingest", "publish", "build")
+    def _entries(self) -> list:
+        try:
+            return self.spark.read.schema(_LOG).parquet(self.path).orderBy("at").collect()
+        except AnalysisException:
+            return []
+
+    def _add(self, run: str, stage: str, mark: str, rows: Sequence[tuple]) -> None:
+        entries = [(time.time_ns(), run, stage, mark, *row) for row in rows]
+        self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").parquet(self.path)
+
+    def begin(self, stage: str, mark: str) -> str:
+        run = uuid.uuid4().hex
+        self._add(run, stage, mark, [(None, None, None, None)])
+        return run
+
+    def end(self, run: str, stage: str, mark: str, rows: Sequence[tuple]) -> None:
+        """``rows``: layer, table name, row count and location (or None) of each relation."""
+        self._add(run, stage, mark, rows)
+
+    def finished(self, stage: str) -> tuple[str, list] | None:
+        """Inputs and relations of the stage, if it ended after it last began."""
+        own = [e for e in self._entries() if e.stage == stage]
+        begun = [e for e in own if e.layer is None]
+        rows = [e for e in own if begun and e.run == begun[-1].run and e.layer is not None]
+        return (rows[0].input, rows) if rows else None
+
+    def others_since(self, run: str) -> bool:
+        """Whether a stage was begun for other inputs after ``run``."""
+        entries = self._entries()
+        own = next(e for e in entries if e.run == run)
+        return any(e.at > own.at and e.input != own.input for e in entries)
 
 
 def catalog_refresh(
@@ -276,45 +317,42 @@ def catalog_refresh(
 ) -> DataFrame:
     """Archive to marts in one call: ingest, publish and build, in that order.
 
-    Each finished stage leaves its report under ``<root>/_progress/<stage>``. Calling
-    again with the same inputs after a stop (at any point) skips finished stages, re-attaches their tables and
-    redoes the unfinished one; because every write replaces rather than appends, the final
+    Calling again with the same inputs after a stop (at any point) skips the stages that finished, re-attaches
+    their tables and redoes the others; because every write replaces rather than appends, the final
     relations and the returned ``(layer, table_name, row_count)`` rows are those of an
     uninterrupted run. A changed archive or lookup is refreshed from the start. ``until`` stops after the named stage.
     """
     shared_root(spark)
     root = root.rstrip("/")
-    wh = Warehouse(spark, f"{root}/warehouse")
-    progress = f"{root}/_progress"
-    mark, redo, reports = _input_mark(spark, archive, theme_groups), False, []
+    wh, log, lake = Warehouse(spark, f"{root}/warehouse"), StageLog(spark, root), f"{root}/lake"
+    mark, redo, report = _input_mark(spark, archive, theme_groups), False, []
     for stage in STAGES:
-        done = None if redo else _stage_report(spark, f"{progress}/{stage}", mark)
-        redo = done is None  # what follows a stage that runs has to run too
-        if done is None:
+        done = None if redo else log.finished(stage)
+        redo = done is None or done[0] != mark  # what follows a stage that runs has to run too
+        if redo:
+            run = log.begin(stage, mark)
             if stage == "ingest":
-                rows = ingest_tables(spark, archive, f"{root}/lake").select(
-                    F.lit(LAKE).alias("layer"), "table_name", "row_count")
+                rows = ingest_tables(spark, archive, lake).select(F.lit(LAKE), "table_name", "row_count")
             elif stage == "publish":
-                pub = publish_tables(spark, wh, {s.name: lake_path(f"{root}/lake", s.name) for s in CATALOGUE})
-                rows = pub.select(F.lit(RAW).alias("layer"), "table_name", "row_count").distinct()
+                pub = publish_tables(spark, wh, {s.name: lake_location(spark, lake, s.name) for s in CATALOGUE})
+                rows = pub.select(F.lit(RAW), "table_name", "row_count").distinct()
             else:
                 rows = build_marts(spark, wh, theme_groups)
-            done = _mark(spark, rows, f"{progress}/{stage}", mark)
+            written = [(*row, None) for row in _report_rows(rows)]
+            log.end(run, stage, mark, written)
+            report += [row[:3] for row in written]
         else:
-            _reattach(wh, stage, f"{root}/lake")
-        reports.append(done)
+            _reattach(wh, stage, lake)
+            report += [(e.layer, e.table_name, e.row_count) for e in done[1]]
         if stage == until:
             break
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return spark.createDataFrame(report, LAYER_REPORT_SCHEMA)
 
 
 def _reattach(wh: Warehouse, stage: str, lake: str) -> None:
     if stage == "publish":
         for s in CATALOGUE:
-            register_parquet(wh.spark, wh.database(LAKE), f"{s.name}_parquet", lake_path(lake, s.name))
+            register_parquet(wh.spark, wh.database(LAKE), f"{s.name}_parquet", lake_location(wh.spark, lake, s.name))
             wh.attach(RAW, s.name)
     elif stage == "build":
         for table in ("theme_groups",):
@@ -324,6 +362,85 @@ def _reattach(wh: Warehouse, stage: str, lake: str) -> None:
             wh.attach(MAIN, table)
 
 
+# --- a reload over an earlier refresh -------------------------------------------------------
+
+STORED_RELATIONS = (
+    *[(layer, s.name) for layer in (LAKE, RAW) for s in CATALOGUE],
+    (STAGED, "theme_groups"), (MAIN, "movies_by_year"), (MAIN, "movies_by_year_theme"), (MAIN, "quality_report"),
+)
+
+
+def _table_folder(root: str, layer: str, table: str) -> str:
+    return lake_path(f"{root}/lake", table) if layer == LAKE else f"{root}/warehouse/{layer}/{table}"
+
+
+def _relations_at(spark: SparkSession, places: dict[tuple[str, str], str]) -> dict[tuple[str, str], DataFrame]:
+    """Stored relations read from the given version folders, and the staged models over them."""
+    found = {key: spark.read.parquet(place) for key, place in places.items()}
+    named = {t: f"parquet.`{places[key]}`" for t, key in {
+        "movies": (RAW, "movies"), "themes": (RAW, "themes"), "theme_groups": (STAGED, "theme_groups")}.items()}
+    return found | {(STAGED, view): spark.sql(sql) for view, sql in staged_models(**named).items()}
+
+
+def _current_places(spark: SparkSession, root: str) -> dict[tuple[str, str], str]:
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        places = pool.map(lambda key: current_version(spark, _table_folder(root, *key)), STORED_RELATIONS)
+        return {key: place for key, place in zip(STORED_RELATIONS, places) if place}
+
+
+def catalog_reload(spark: SparkSession, archive: str, root: str, theme_groups: DataFrame) -> DataFrame:
+    """Refresh the whole catalogue from a newer archive over an earlier refresh and report what changed.
+
+    Returns a row per relation that the refresh reports: ``layer, table_name, rows_before, rows_after,
+    rows_removed, rows_added``, compared as multisets of whole rows. A mart that a failed check blocks has no row.
+
+    The versions that the earlier refresh left are noted before anything is written, so a stopped reload that is
+    started again, also in a new session, compares with the same ones. Reloading the same archive once more
+    changes nothing and returns the same report. Afterwards the replaced versions are deleted, if this process wrote them;
+    unused_files() lists those of earlier processes.
+    """
+    root = root.rstrip("/")
+    log, mark, reports = StageLog(spark, root), _input_mark(spark, archive, theme_groups), f"{root}/_reloads"
+    noted = log.finished("reload")
+    if noted is None or noted[0] != mark or log.others_since(noted[1][0].run):
+        finished = [log.finished(s) for s in STAGES]
+        if None in finished or len({inputs for inputs, _ in finished}) > 1:
+            raise ValueError(f"{root} has no finished refresh to reload")
+        run = log.begin("reload", mark)
+        log.end(run, "reload", mark, [(*key, None, place) for key, place in _current_places(spark, root).items()])
+        noted = log.finished("reload")
+    run, before = noted[1][0].run, {(e.layer, e.table_name): e.location for e in noted[1]}
+    relations = catalog_refresh(spark, archive, root, theme_groups).select("layer", "table_name").collect()
+    if (report := _reload_report(spark, reports, run)) is None:
+        after = _current_places(spark, root)
+        old, new = _relations_at(spark, before), _relations_at(spark, after)
+        changes = []
+        for layer, table in relations:
+            now = new[layer, table]
+            found = row_differences(old.get((layer, table), now.limit(0)), now)
+            changes.append(found.select(F.lit(run).alias("run"), F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "*"))
+        _stacked(changes).coalesce(1).write.mode("append").parquet(reports)
+        for path in unused_files(spark, root):
+            discard(spark, path)
+        report = _reload_report(spark, reports, run)
+    return report
+
+
+def _reload_report(spark: SparkSession, path: str, run: str) -> DataFrame | None:
+    try:
+        report = spark.read.parquet(path).where(F.col("run") == run).drop("run")
+    except AnalysisException:
+        return None
+    return None if report.isEmpty() else report
+
+
+def unused_files(spark: SparkSession, root: str) -> list[str]:
+    """Table versions under ``root`` that nothing reads, left by stopped or earlier processes. Nothing is deleted."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        found = pool.map(lambda key: unused_versions(spark, _table_folder(root.rstrip("/"), *key)), STORED_RELATIONS)
+        return [path for paths in found for path in paths]
+
+
 # --- staged copies of the fact tables ------------------------------------------------------
 
 def dedup_child_tables(spark: SparkSession, wh: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:

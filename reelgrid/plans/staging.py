@@ -42,7 +42,7 @@ SELECT id, theme FROM {themes} GROUP BY id, theme
 STG_THEME_SINGLES_TEMPLATE = """
 SELECT id, min_by(label, md5(concat_ws('|', '42', CAST(id AS STRING), label))) AS theme
 FROM (
-    SELECT entry.id, CASE WHEN known.theme IS NULL THEN 'Other' ELSE known.theme_group END AS label
+    SELECT entry.id, coalesce(known.theme_group, 'Other') AS label
     FROM {themes} entry LEFT JOIN {theme_groups} known ON known.theme = entry.theme AND entry.theme <> ''
 ) labelled
 GROUP BY id

@@ -62,3 +62,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     folder = run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+_written_here: set[str] = set()
+
+
+def remember(path: str) -> str:
+    """Note that this process writes the new file or folder ``path``, so that discard() may delete it."""
+    _written_here.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Delete a file or folder that this process wrote itself. Whatever else is at ``path`` stays."""
+    if path not in _written_here:
+        return False
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    _written_here.discard(path)
+    return True

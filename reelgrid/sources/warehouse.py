@@ -9,13 +9,11 @@ old table, and a new session can re-attach every table from its pointer.
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from reelgrid.sources.versions import current_version, point_to, write_version
 
 LAKE, RAW, STAGED, MAIN = "lake", "raw", "staged", "main"
 
@@ -49,12 +47,7 @@ class Warehouse:
 
     def current_location(self, layer: str, table: str) -> str | None:
         """The version folder the table's pointer names, or None if it was never written."""
-        try:
-            entries = self.spark.read.text(f"{self.folder(layer, table)}/_current")
-        except AnalysisException:
-            return None
-        last = entries.agg(F.max("value")).first()[0]
-        return last and last.split(" ", 1)[1]
+        return current_version(self.spark, self.folder(layer, table))
 
     def attach(self, layer: str, table: str) -> bool:
         """Register an existing table from its pointer (for a new session); False if none."""
@@ -68,21 +61,11 @@ class Warehouse:
     def replace_table(
         self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None
     ) -> int:
-        """Replace ``layer.table`` with ``df`` and return the number of rows written.
-
-        Rows are counted by an observation during the write itself, with no second pass.
-        """
-        location = f"{self.folder(layer, table)}/v-{uuid.uuid4().hex}"
-        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
-        rows = int(obs.get["rows"])
+        """Replace ``layer.table`` with ``df`` and return the number of rows written."""
+        folder = self.folder(layer, table)
+        location, rows = write_version(df, folder, partition_by)
         self._register(layer, table, location)
-        # The pointer's last entry counts; adding one leaves the earlier ones readable at any moment.
-        entry = self.spark.createDataFrame([(f"{time.time_ns()} {location}",)], "value string")
-        entry.coalesce(1).write.mode("append").text(f"{self.folder(layer, table)}/_current")
+        point_to(self.spark, folder, location)
         return rows
 
     def _register(self, layer: str, table: str, location: str) -> None:
@@ -98,6 +81,8 @@ class Warehouse:
         self.spark.catalog.createTable(
             f"{self.database(layer)}.{table}", path=location, source="parquet"
         )
+        if any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            self.spark.catalog.recoverPartitions(name)
 
     def create_view(self, layer: str, view: str, sql: str) -> None:
         """Publish ``sql`` as a catalog view ``layer.view``."""

@@ -95,11 +95,21 @@ def test_members_in_parts_keep_every_record(spark, scratch):
         i: text.replace('""', '"') for i, text in enumerate(texts)}
 
 
+def test_partitioned_tables_read_back_whole(spark, scratch):
+    wh = Warehouse(spark, scratch, prefix="parted_")
+    rows = spark.range(10).selectExpr("id", "id % 3 AS part")
+    for times in (1, 2):
+        assert wh.replace_table(rows.limit(5 * times), "raw", "numbers", partition_by=["part"]) == 5 * times
+        assert wh.table("raw", "numbers").count() == 5 * times
+    assert wh.table("raw", "numbers").where("part = 0").count() == 4
+
+
 def test_discover_finds_files_folders_and_partitions(spark, scratch):
     rows = spark.createDataFrame([(1, 2000), (2, 2001)], "id int, year int")
     rows.write.parquet(f"{scratch}/lake/raw/folder.parquet")
     rows.write.partitionBy("year").parquet(f"{scratch}/lake/raw/parted.parquet")
     rows.toPandas().to_parquet(f"{scratch}/lake/raw/single.parquet", index=False)
+    os.makedirs(f"{scratch}/lake/raw/empty.parquet")
     found = {(r.table_name, r.column_name) for r in discover(spark, f"{scratch}/lake", "found").collect()}
     assert found == {(f"{t}_parquet", c) for t in ("folder", "parted", "single") for c in ("id", "year")}
     for table in ("folder", "parted", "single"):

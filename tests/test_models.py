@@ -4,7 +4,6 @@ from pyspark.sql import Row
 
 from reelgrid.plans import intermediates
 from reelgrid.plans.marts import (
-    with_models,
     movies_by_year,
     movies_by_year_theme,
     movies_by_year_theme_job,
@@ -36,7 +35,14 @@ def test_stg_models_match_sql(spark, sf01, odd):
 def test_flagship_table_is_written(spark, sf01, odd):
     for root in (sf01, odd):
         got = movies_by_year_theme_job(spark, root)
-        assert_same_rows(got, duck(root, with_models("SELECT * FROM movies_by_year_theme")), "by_year_theme")
+        group = dict(duck(root, STG_THEME_SINGLES_SQL))
+        want = {}
+        for film, year, minute in duck(root, f"SELECT id, date, minute FROM ({STG_MOVIES_SQL}) WHERE date <= 2024"):
+            row = want.setdefault((year, group.get(film) if film is not None else None), [0, None, 0])
+            row[0] += 1
+            if minute is not None:
+                row[1:] = (row[1] or 0) + minute, row[2] + 1
+        assert_same_rows(got, [(*key, *row) for key, row in want.items()], "by_year_theme")
         assert_same_rows(spark.table("main.movies_by_year_theme"), got.collect(), "written")
 
 

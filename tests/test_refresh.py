@@ -2,20 +2,26 @@
 
 import os
 import zipfile
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from reelgrid.plans import refresh
 from reelgrid.schemas import CATALOGUE
+from reelgrid.sources.lake import lake_location
 from reelgrid.sources.warehouse import Warehouse
 
 
-def _archive(spark, sf_dir, scratch):
+def _archive(spark, sf_dir, scratch, movies=None):
     path = f"{scratch}/in/catalogue.zip"
     os.makedirs(f"{scratch}/in", exist_ok=True)
     with zipfile.ZipFile(path, "w") as zf:
         zf.writestr("posters/p1.png", b"made-up image bytes")
         for spec in CATALOGUE:
             folder = f"{scratch}/csv/{spec.name}"
-            spark.read.parquet(f"{sf_dir}/{spec.name}.parquet").coalesce(1).write.options(
+            stored = spark.read.parquet(f"{sf_dir}/{spec.name}.parquet")
+            (movies if movies is not None and spec.name == "movies" else stored).coalesce(1).write.options(
                 header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
             ).csv(folder)
             part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
@@ -72,3 +78,62 @@ def test_refresh_takes_a_new_archive_and_restores_relations(spark, sf001, odd, s
     refresh.catalog_refresh(spark, second, f"{scratch}/root", groups)
     assert spark.table("staged.stg_movies").count() == before
     assert spark.catalog.tableExists("staged.stg_theme_singles") and spark.catalog.tableExists("lake.movies_parquet")
+
+
+def _relations(spark, root):
+    """Every relation as it reads now, as multisets of rows."""
+    lake = {("lake", s.name): spark.read.parquet(lake_location(spark, f"{root}/lake", s.name)) for s in CATALOGUE}
+    names = [("raw", s.name) for s in CATALOGUE] + [("staged", t) for t in ("theme_groups", "stg_movies", "stg_themes", "stg_theme_singles")]
+    names += [("main", "movies_by_year"), ("main", "movies_by_year_theme")]
+    found = lake | {(layer, table): spark.table(f"{layer}.{table}") for layer, table in names}
+    return {key: Counter(map(tuple, df.collect())) for key, df in found.items()}
+
+
+def _files(root):
+    return [f"{folder}/{name}" for folder, _, names in os.walk(root) for name in names]
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_reload_reports_changes_after_any_stop_and_leaves_no_old_files(spark, sf001, scratch, monkeypatch):
+    groups, root = spark.read.parquet(f"{sf001}/theme_groups.parquet"), f"{scratch}/root"
+    movies = spark.read.parquet(f"{sf001}/movies.parquet")
+    changed = movies.where("id % 5 <> 0").withColumn("minute", F.when(F.col("id") % 7 == 0, F.col("minute") + 1).otherwise(F.col("minute")))
+    first = _archive(spark, sf001, f"{scratch}/one")
+    second = _archive(spark, sf001, f"{scratch}/two", movies=changed.unionAll(changed.where("id % 11 = 0")))
+    with pytest.raises(ValueError):
+        refresh.catalog_reload(spark, second, root, groups)
+    refresh.catalog_refresh(spark, first, root, groups)
+    before = _relations(spark, root)
+
+    def stop_in(step, call):
+        calls, real = [], getattr(refresh, step)
+
+        def stopping(*args, **named):
+            calls.append(args)
+            if len(calls) == call:
+                raise Stopped
+            return real(*args, **named)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(refresh, step, stopping)
+            with pytest.raises(Stopped):
+                refresh.catalog_reload(spark, second, root, groups)
+
+    stop_in("convert_member", 9)
+    refresh.catalog_refresh(spark, first, root, groups)  # the old archive can come back
+    assert _relations(spark, root) == before
+    for step, call in (("convert_member", 3), ("widen", 4), ("movies_by_year_theme", 1), ("row_differences", 5)):
+        stop_in(step, call)
+    report = {(r.layer, r.table_name): tuple(r)[2:] for r in refresh.catalog_reload(spark, second, root, groups).collect()}
+    after = _relations(spark, root)
+    assert len(report) == 24 and report == {
+        key: (before[key].total(), after[key].total(), (before[key] - after[key]).total(), (after[key] - before[key]).total()) for key in after
+    }
+    assert report["main", "movies_by_year"][2] and report["raw", "themes"][2:] == (0, 0)
+    assert not [f for f in _files(root) if f.endswith(".csv")] and refresh.unused_files(spark, root) == []
+    files = sorted(_files(root))
+    again = {(r.layer, r.table_name): tuple(r)[2:] for r in refresh.catalog_reload(spark, second, root, groups).collect()}
+    assert again == report and sorted(_files(root)) == files and _relations(spark, root) == after

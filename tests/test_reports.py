@@ -1,5 +1,7 @@
 """Every report with reference SQL, compared with DuckDB on stored and odd tables."""
 
+import tempfile
+
 import pytest
 
 from reelgrid.plans import checks, films, intermediates, marts, people, themes
@@ -49,11 +51,22 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def mart_views(spark, sf01, odd):
+    """For each folder of tables, a statement that makes the flagship mart readable in DuckDB."""
+    views = {}
+    for root in (sf01, odd):
+        folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/mart"
+        marts.movies_by_year_theme_job(spark, root).write.parquet(folder)
+        views[root] = f"CREATE VIEW movies_by_year_theme AS SELECT * FROM read_parquet('{folder}/*.parquet')"
+    return views
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_sql(spark, sf01, odd, name):
+def test_report_matches_sql(spark, sf01, odd, mart_views, name):
     job, sql = CASES[name]
     for root in (sf01, odd):
-        assert_same_rows(job(spark, root), duck(root, sql), f"{name} at {root}")
+        assert_same_rows(job(spark, root), duck(root, sql, (mart_views[root],)), f"{name} at {root}")
 
 
 def test_approximate_reports_within_bounds(spark, sf01):
