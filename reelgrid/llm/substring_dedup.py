@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelgrid.llm.chunking import least_cuts
-from reelgrid.llm.text import range_hashes, slices, utf8
+from reelgrid.llm.text import range_hashes, slices, stored, utf8
 
-REACH = 16  # chunks of about 33 bytes
+REACH = 14  # chunks of about 29 bytes, so that nearly every 100 shared bytes hold a whole one
 LEAST_BYTES = 100
 CONTEXT = 160  # bytes compared on each side of a run; a longer equal stretch has equal chunks of its own
 
@@ -92,7 +92,7 @@ def repeated_passages(
 ) -> DataFrame:
     """Passages of ``docs`` that stand earlier in the same or another document.
 
-    Texts are cut where a gear rolling hash of the last 32 bytes is lowest, so an insertion moves
+    Texts are cut where a gear rolling hash of the last 16 bytes is lowest, so an insertion moves
     only the cuts beside it. Of chunks with one digest the first (smallest id, then place) is the
     original. Neighbouring later copies form a run, which is extended byte by byte while the text beside
     it equals the text beside the originals. Runs that then touch are one passage; one of ``least_bytes``
@@ -108,13 +108,12 @@ def repeated_passages(
     slim = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     kind = dict(slim.dtypes)["doc_id"]
     chunks = slim.mapInArrow(_chunks, f"doc_id {kind}, start long, n_bytes long, digest long")
-    originals = (
-        chunks.groupBy(F.col("digest").alias("same"))
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    # Few digests repeat. They are found from the digests alone, and only their chunks are looked at again.
+    repeated = chunks.groupBy(F.col("digest").alias("same")).count().where("count > 1")
+    shared = stored(chunks.join(repeated, F.col("digest") == F.col("same"), "left_semi"), "shared-chunks")
+    originals = shared.groupBy(F.col("digest").alias("same")).agg(F.min(F.struct("doc_id", "start")).alias("first"))
     copies = (
-        chunks.join(originals, F.col("digest") == F.col("same"))
+        shared.join(originals, F.col("digest") == F.col("same"))
         .where(F.struct("doc_id", "start") != F.col("first"))
         .select("doc_id", "start", "n_bytes", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"))
     )

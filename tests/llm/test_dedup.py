@@ -1,8 +1,10 @@
 import hashlib
 import re
 
+import numpy as np
 import xxhash
 
+from reelgrid.llm.chunking import least_cuts
 from reelgrid.llm.exact_dedup import exact_duplicates
 from reelgrid.llm.simhash import near_duplicates
 from reelgrid.llm.substring_dedup import repeated_passages
@@ -91,3 +93,19 @@ def test_repeated_passages_reach_to_their_last_equal_byte(spark):
     assert {r.doc_id: (r.start, r.n_bytes, r.first_docs) for r in got} == {
         30 + i: (rows[30 + i].index("[") + 1, 200, [i]) for i in range(30)
     }
+
+
+def test_repeated_passages_of_the_least_length_are_found(spark):
+    shared = [passage(700 + i, 60)[:100] for i in range(300)]
+    shared = [s[:-1] + "." for s in shared]
+    rows = [f"{passage(2000 + i, 30)} <{s}> {passage(3000 + i, 30)}" for i, s in enumerate(shared)]
+    rows += [f"{passage(4000 + i, 30)} [{s}] {passage(5000 + i, 30)}" for i, s in enumerate(shared)]
+    got = {r.doc_id: r for r in repeated_passages(documents(spark, rows)).collect()}
+    assert set(got) <= set(range(300, 600)) and len(got) >= 270
+    assert all(rows[i].encode()[r.start : r.start + r.n_bytes].decode() == shared[i - 300] for i, r in got.items())
+
+
+def test_a_long_run_of_one_byte_is_one_chunk():
+    data = np.frombuffer(b"x" * 50 + b" " * 3000 + b"y" * 50, np.uint8)
+    starts, ends = least_cuts(data, np.array([0, len(data)]), 16)
+    assert len(starts) < 12 and (starts[1:] == ends[:-1]).all()
