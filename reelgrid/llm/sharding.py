@@ -16,8 +16,8 @@ def _bounds(rows: DataFrame, keys: list[str], size: str, shards: int, tolerance:
     """Key boundaries between shards: row r lies at or above boundary b if its keys >= b.
 
     Each round counts the exact bytes below 4,096 candidate boundaries inside every interval
-    that still holds an unmet splitter. An interval that has shrunk to one value of a key is
-    refined by the next key, so rows that share a key value can still be divided.
+    that still holds an unmet splitter. An interval that has shrunk to one value of the first key is
+    refined by the next key if it holds more than a shard, so that even one huge group can be divided.
     """
     total = rows.agg(F.sum(size)).first()[0] or 0
     slack = tolerance * total / shards
@@ -46,7 +46,8 @@ def _bounds(rows: DataFrame, keys: list[str], size: str, shards: int, tolerance:
                     want = s * total / shards
                     edge, error = min((value, want - below), (value + 1, below + held - want), key=lambda x: x[1])
                     found[s] = (*place[0], edge << shift)
-                    if error > slack:
+                    # A single group is only divided if it is larger than a whole shard.
+                    if error > slack and (k or shift or held > total / shards):
                         at = (*place[0], value) if shift == 0 else place[0]
                         still.setdefault((at, 0 if shift == 0 else value), (below, []))[1].append(s)
                 below += held
@@ -74,8 +75,8 @@ def shard_by_bytes(
     """Deal ``rows`` into ``shards`` of near-equal sums of ``size``; adds ``shard`` and ``slot``.
 
     Rows are ordered by a hash of ``group``, then of all their columns, and cut where the exact
-    byte counts say. Rows of equal ``group`` stay together unless a cut between groups would
-    miss an equal share by more than ``tolerance`` of a shard. ``slot`` numbers the rows of a
+    byte counts say. Rows of equal ``group`` stay together unless the group is larger than a
+    whole shard; otherwise cuts miss an equal share by up to half a group, or ``tolerance`` of a shard. ``slot`` numbers the rows of a
     shard from 0 without gaps; it is counted in ``parts`` pieces, so no task sorts a whole shard.
 
     Null groups form one group; rows without a size count as 0; rows equal in every column may

@@ -26,6 +26,14 @@ def test_shards_are_balanced_gapless_and_repeatable(spark):
     assert {(r.doc_id, r.shard, r.slot) for r in got} == {(r.doc_id, r.shard, r.slot) for r in again}
 
 
+def test_groups_smaller_than_a_shard_are_never_divided(spark):
+    rows = [(i, 10, f"g{min(i % 97, 7)}" if i % 2 else f"t{i}") for i in range(4000)]
+    home = {}
+    for r in shard_by_bytes(sized(spark, rows), "size", "text", shards=2).collect():
+        assert home.setdefault(r.text, r.shard) == r.shard
+    assert set(home.values()) == {0, 1}
+
+
 def test_shards_divide_one_huge_group(spark):
     rows = [(i % 50 if i < 4000 else i, 10, "same" if i % 3 else None) for i in range(6000)]
     got = shard_by_bytes(sized(spark, rows), "size", "text").groupBy("shard").count().collect()
