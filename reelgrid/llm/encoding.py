@@ -10,16 +10,19 @@ from itertools import chain, islice
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that a Python worker remembers; then it starts anew.
-MOST_WORDS = 1_000_000
+#: Words that a Python worker remembers, and their characters; then it starts anew. A text without spaces is one word.
+MOST_WORDS, MOST_CHARACTERS = 1_000_000, 32 << 20
 #: Between a character and a single space before another: byte-level tokenizers always split there.
 GAP = re.compile(r"(?<=\S)(?= \S)")
 
 
 class _Numbers(dict):
-    """Numbers the words in the order in which they are first met."""
+    """Numbers the words in the order in which they are first met, and counts their characters."""
+
+    characters = 0
 
     def __missing__(self, word: str) -> int:
+        self.characters += len(word)
         self[word] = number = len(self)
         return number
 
@@ -85,7 +88,7 @@ class Encoder:
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
-        if len(self.numbers) > MOST_WORDS:
+        if len(self.numbers) > MOST_WORDS or self.numbers.characters > MOST_CHARACTERS:
             self._forget()
         texts = [t or "" for t in texts]
         if self.by_word:

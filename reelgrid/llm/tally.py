@@ -56,7 +56,7 @@ def answers(asked: DataFrame) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         sums, _, ends = summed(table)
-        parts = [pack(sums[a:b].astype(np.uint32)) for a, b in zip([0, *ends], ends)]
+        parts = [pack(sums[a:b].astype(np.uint64)) for a, b in zip([0, *ends], ends)]
         return pa.table({"bucket": table["bucket"], "block": table["block"], "sums": pa.array(parts, pa.binary())})
 
     return asked.groupBy("bucket").applyInArrow(answer, "bucket int, block int, sums binary")
@@ -65,7 +65,7 @@ def answers(asked: DataFrame) -> DataFrame:
 def sums_of(answered: pa.Table, keys: np.ndarray) -> np.ndarray:
     """The sums for a block's sorted distinct ``keys`` from the answers to it."""
     order = np.argsort(answered["bucket"].to_numpy()).tolist()
-    sums = np.concatenate([np.zeros(0, np.uint32), *(unpack(answered["sums"][i].as_py(), np.uint32) for i in order)])
+    sums = np.concatenate([np.zeros(0, np.uint64), *(unpack(answered["sums"][i].as_py(), np.uint64) for i in order)])
     if len(sums) != len(keys):
         raise ValueError("a block's documents changed between two passes")
     return sums

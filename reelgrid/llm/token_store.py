@@ -179,7 +179,9 @@ def read_tokens(shards: DataFrame) -> DataFrame:
         for batch in batches:
             for number, path in zip(batch.column("shard").to_pylist(), batch.column("path").to_pylist()):
                 shard = TokenShard(path)
-                if (shard.keys[shard.find(shard.keys[shard.nulls :])] != shard.keys[shard.nulls :]).any():
+                known = shard.keys[shard.nulls :]
+                found = shard.find(known)
+                if (found < 0).any() or (shard.keys[found] != known).any():
                     raise ValueError(f"the index of {path} misses a document")
                 low = 0
                 while low < len(shard.keys):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from reelgrid.llm import encoding
 from reelgrid.llm.encoding import Encoder
 from reelgrid.llm.perfect_hash import MinimalHash, build
 from reelgrid.llm.token_store import look_up, read_tokens, write_tokens
@@ -58,3 +59,12 @@ def test_round_trip_and_keyed_access(spark, scratch, tokenizer):
 
 def test_empty_table(spark, scratch, tokenizer):
     assert read_tokens(write_tokens(documents(spark).where("false"), f"file://{scratch}/none", tokenizer, 2)).count() == 0
+
+
+def test_encoder_forgets_long_words(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoding, "MOST_CHARACTERS", 20_000)
+    encode = Encoder(tokenizer, 2)
+    for i in range(60):  # texts without spaces are single words
+        text = chr(0x4E00 + i) * 50 + "日本語" * 1000
+        ids, n = encode([text])
+        assert n.tolist() == [len(ids)] and encode.numbers.characters <= 20_000 + len(text) + 1
