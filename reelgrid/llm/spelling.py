@@ -29,7 +29,24 @@ FREQUENT, NOTED = 1 / 1_000, 1 / 20_000
 MOST_COUNTED = 200_000
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
+OTHERS = re.compile("[^A-Za-zÀ-ÿ]")
 LOWER_ASCII = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+PIECE = 1 << 20
+
+
+def lowered(run: str) -> str:
+    """``run`` with A to Z in lower case."""
+    return run.lower() if run.isascii() else run.translate(LOWER_ASCII)
+
+
+def letter_runs(text: str) -> Iterator[list[str]]:
+    """The longest runs of letters in a text, for about a million characters at a time."""
+    start = 0
+    while start < len(text):
+        cut = OTHERS.search(text, start + PIECE)
+        end = cut.start() if cut else len(text)
+        yield LETTERS.findall(text, start, end)
+        start = end
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,14 +54,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lower: Counter[str] = Counter()
         for word, n in counts.items():
             if len(word) >= LEAST_LETTERS:
-                lower[word.translate(LOWER_ASCII)] += n
+                lower[lowered(word)] += n
         counts.clear()
         return pa.RecordBatch.from_arrays([pa.array(lower.keys(), pa.string()), pa.array(lower.values(), pa.int64())], ["word", "n"])
 
     counts: Counter[str] = Counter()
     for batch in slices(batches):
         for text in batch.column("text").to_pylist():
-            counts.update(map(re.Match.group, LETTERS.finditer(text or "")))
+            for runs in letter_runs(text or ""):
+                counts.update(runs)
             if len(counts) > MOST_COUNTED:
                 yield rows()
     yield rows()
