@@ -32,3 +32,11 @@ def test_stages_take_an_empty_table(spark, scratch):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     for _, stage in pipeline.STAGES:
         assert stage(spark, none, scratch).count() == 0
+
+
+def test_columns_named_like_the_model_s_keep_their_values(spark, scratch):
+    docs = documents(spark).selectExpr("doc_id", "text", "lang", "source", "n_chars", "doc_id * 2 AS score", "'mine' AS lang_pred", "'x' AS accepted")
+    known = pipeline.keep_known_languages(spark, docs, scratch)
+    rows = known.collect()
+    assert known.schema == docs.schema and len(rows) > 10
+    assert all((r.score, r.lang_pred, r.accepted) == (2 * r.doc_id, "mine", "x") for r in rows)
