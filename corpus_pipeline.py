@@ -19,11 +19,13 @@ def _key() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters or whose language is in doubt."""
+    """Drop documents without letters or whose language is in doubt; null and empty texts have no letters."""
     model = train_language_model(docs)
     if model is None:  # nothing tells what the languages are, so none is in doubt
         return docs
-    return identify_languages(docs, model).where("accepted").select(*docs.columns)
+    plain = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])  # no name can clash with the model's columns
+    known = identify_languages(plain, model, text_col=plain.columns[docs.columns.index("text")]).where("accepted")
+    return known.select(*plain.columns).toDF(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
