@@ -1,9 +1,10 @@
 """Token ids in binary shards with a minimal perfect hash index from document keys to offsets.
 
 A shard file holds, one after another: the ids of its documents (little-endian, 16 bits if the
-vocabulary allows, else 32), the document keys (64 bits), each document's first id, the levels of
-the index's hash, and per hash number a fingerprint of the key and the key's first document. A JSON
-footer names these parts, followed by its length (8 bytes) and the mark ``TOKSHARD``.
+vocabulary allows, else 32), the document keys (64 bits), each document's first id, the document
+numbers in ascending key order (null keys first), the levels of the index's hash, and per hash number a
+fingerprint of the key and where the key begins in that order. A JSON footer names these parts, followed
+by its length (8 bytes) and the mark ``TOKSHARD``.
 """
 
 from __future__ import annotations
@@ -38,12 +39,12 @@ def _fingerprint(keys: np.ndarray) -> np.ndarray:
 def write_shard(path: str, documents: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[int, int]:
     """Write one shard from runs of (ids, ids per document, keys); returns documents and ids.
 
-    Null keys come first, as masked values. The file appears under its name only when it is whole,
-    so a task that is run twice leaves one good file.
+    Null keys are masked values. The file appears under its name only when it is whole, so a task that
+    is run twice leaves one good file.
     """
     store, name = fs.FileSystem.from_uri(path)
     store.create_dir(name.rpartition("/")[0], recursive=True)
-    draft, counts, keys, parts, nulls = f"{name}.{uuid.uuid4().hex}", [], [], {}, 0
+    draft, counts, keys, missing, parts = f"{name}.{uuid.uuid4().hex}", [], [], [], {}
     with store.open_output_stream(draft) as out:
 
         def put(part: str, array: np.ndarray) -> None:
@@ -55,14 +56,16 @@ def write_shard(path: str, documents: Iterator[tuple[np.ndarray, np.ndarray, np.
             kind = str(ids.dtype)
             out.write(ids.tobytes())
             counts.append(n)
-            nulls += int(np.ma.count_masked(own))
+            missing.append(np.ma.getmaskarray(own))
             keys.append(np.ma.filled(own, 0).astype(np.int64))
-        keys = np.concatenate([*keys, np.zeros(0, np.int64)])
+        keys, missing = np.concatenate([*keys, np.zeros(0, np.int64)]), np.concatenate([*missing, np.zeros(0, bool)])
+        order, nulls = np.lexsort((keys, ~missing)), int(missing.sum())
         first = np.concatenate([[0], *counts]).cumsum().astype(np.int64)
         parts["ids"] = [0, kind, int(first[-1])]
         put("keys", keys)
         put("first", first)
-        known, at = np.unique(keys[nulls:].view(np.uint64), return_index=True)
+        put("order", order)
+        known, at = np.unique(keys[order[nulls:]].view(np.uint64), return_index=True)
         levels = build(known)
         slot = MinimalHash(levels)(known) if len(known) else np.zeros(0, np.int64)
         marks, numbers = np.zeros(len(known), np.uint32), np.zeros(len(known), np.int64)
@@ -90,7 +93,7 @@ class TokenShard:
         length = int.from_bytes(tail[:8], "little")
         footer = json.loads(self.file.read_at(length, end - 16 - length))
         self.parts, self.nulls = footer["parts"], footer["nulls"]
-        self.keys, self.first, self.marks, self.numbers = map(self._part, ("keys", "first", "marks", "numbers"))
+        self.keys, self.first, self.order, self.marks, self.numbers = map(self._part, ("keys", "first", "order", "marks", "numbers"))
         self.hash = MinimalHash([self._part(p) for p in self.parts if p.startswith("level")])
 
     def _part(self, name: str, start: int = 0, end: int | None = None) -> np.ndarray:
@@ -103,7 +106,7 @@ class TokenShard:
         return self._part("ids", int(self.first[first]), int(self.first[last]))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of the first document with each key, or -1."""
+        """Where the documents with each key begin in ``order``, or -1."""
         keys = np.asarray(keys, np.int64).view(np.uint64)
         if not len(self.marks):
             return np.full(len(keys), -1)
@@ -111,24 +114,29 @@ class TokenShard:
         return np.where((slot >= 0) & (self.marks[slot] == _fingerprint(keys)), self.numbers[slot], -1)
 
     def get(self, key: int) -> list[np.ndarray]:
-        """The ids of every document with this key; documents of one key lie side by side."""
-        number, out = int(self.find(np.array([key]))[0]), []
-        while 0 <= number < len(self.keys) and self.keys[number] == key:
+        """The ids of every document with this key."""
+        place, out = int(self.find(np.array([key]))[0]), []
+        while 0 <= place < len(self.order) and self.keys[number := int(self.order[place])] == key:
             out.append(self.ids(number, number + 1))
-            number += 1
+            place += 1
         return out
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def write_tokens(
+    docs: DataFrame, path: str, tokenizer_json: str, end: int, id_col: str = "doc_id", text_col: str = "text", keep_order: bool = False
+) -> DataFrame:
     """Encode the texts of ``docs`` and write them as shards under ``path``, in ascending key order.
 
+    With ``keep_order`` the documents stay in the order of ``docs``, as training on a shuffled mix needs: each
+    partition becomes a shard and nothing is exchanged.
+
     ``tokenizer_json`` is a tokenizer of the ``tokenizers`` library as text; each document's ids are
     followed by ``end``. Keys are whole numbers. Returns one row per shard: number, path, documents, ids,
     and its least and greatest key.
 
-    Null and empty texts are only ``end``. Null keys come first and can be read in order but not looked
-    up. Documents that repeat a key lie side by side, ordered by a hash of their texts, and may fill
-    several shards. An empty table gives no shards; other columns are ignored.
+    Null and empty texts are only ``end``. Null keys come first in key order and can be read but not looked
+    up. In key order, documents that repeat a key lie side by side, ordered by a hash of their texts, and may
+    fill several shards. An empty table gives no shards; other columns are ignored.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_json)
@@ -143,7 +151,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end: int, id_c
                 ids, n = encode(batch.column("text").to_pylist())
                 keys = batch.column("doc_id")
                 known = keys.drop_null().to_numpy()
-                ends.extend(known[[0, -1]].tolist() if len(known) else [])
+                ends.extend([int(known.min()), int(known.max())] if len(known) else [])
                 yield ids if encode.wide else ids.astype(np.uint16), n, np.ma.array(keys.fill_null(0).to_numpy(), mask=keys.is_null().to_numpy(zero_copy_only=False))
 
         filled = encoded()
@@ -155,7 +163,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end: int, id_c
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], ["shard", "path", "n_docs", "n_tokens", "low", "high"])
 
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
-    slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("nth"))
+    slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    if keep_order:
+        return stored(slim.mapInArrow(write, SHARDS), "token-shards")
+    slim = slim.withColumn("nth", F.monotonically_increasing_id())
     # Equal rows may part at a shard's edge, so that one repeated row cannot fill a task.
     dealt = slim.repartitionByRange(*order, "nth").sortWithinPartitions(*order)
     return stored(dealt.mapInArrow(write, SHARDS), "token-shards")
@@ -179,16 +190,18 @@ def read_tokens(shards: DataFrame) -> DataFrame:
         for batch in batches:
             for number, path in zip(batch.column("shard").to_pylist(), batch.column("path").to_pylist()):
                 shard = TokenShard(path)
-                known = shard.keys[shard.nulls :]
+                nulls = np.zeros(len(shard.keys), bool)
+                nulls[shard.order[: shard.nulls]] = True
+                known = shard.keys[~nulls]
                 found = shard.find(known)
-                if (found < 0).any() or (shard.keys[found] != known).any():
+                if (found < 0).any() or (shard.keys[shard.order[found]] != known).any():
                     raise ValueError(f"the index of {path} misses a document")
                 low = 0
                 while low < len(shard.keys):
                     high = max(low + 1, int(np.searchsorted(shard.first, shard.first[low] + READ_IDS, side="right")) - 1)
                     data, at = shard.ids(low, high).astype("<u4").tobytes(), shard.first[low : high + 1]
                     edges = (4 * (at - at[0])).tolist()
-                    keys = pa.array(shard.keys[low:high], mask=np.arange(low, high) < shard.nulls)
+                    keys = pa.array(shard.keys[low:high], mask=nulls[low:high])
                     yield pa.RecordBatch.from_arrays(
                         [
                             keys, pa.array(np.full(high - low, number, np.int32)), pa.array(at[:-1] + before[number]), pa.array(np.diff(at)),
@@ -213,15 +226,16 @@ def look_up(shards: DataFrame, keys: list[int]) -> dict[int, list[np.ndarray]]:
     return out
 
 
-def tokenized(docs: DataFrame, tokenizer_path: str | None = None, end: int = 2) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer_path: str | None = None, end: int = 2, keep_order: bool = False) -> DataFrame:
     """Write ``docs`` as token shards in the shared folder and read them back, one row per document.
 
-    ``tokenizer_path`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    ``tokenizer_path`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names. Documents are
+    written by ascending ``doc_id`` or, with ``keep_order``, as they come.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         text = file.read()
-    shards = write_tokens(docs, f"{run_folder(docs.sparkSession, 'tokens')}/shards", text, end)
+    shards = write_tokens(docs, f"{run_folder(docs.sparkSession, 'tokens')}/shards", text, end, keep_order=keep_order)
     return read_tokens(shards).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

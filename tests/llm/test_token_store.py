@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelgrid.llm import encoding
@@ -57,6 +58,19 @@ def test_round_trip_and_keyed_access(spark, scratch, tokenizer):
     assert found[0][0].tolist() == [*plain.encode(rows[0], add_special_tokens=False).ids, 2]
 
 
+def test_documents_can_stay_in_their_order(spark, scratch, tokenizer):
+    docs = documents(spark).union(documents(spark).selectExpr("if(doc_id % 5 = 0, null, doc_id)", *documents(spark).columns[1:]))
+    docs = docs.repartition(3).sortWithinPartitions(F.xxhash64("text", "doc_id"))
+    docs.write.parquet(f"{scratch}/mixed")
+    docs = spark.read.parquet(f"{scratch}/mixed")
+    shards = write_tokens(docs, f"file://{scratch}/shards", tokenizer, 2, keep_order=True)
+    assert [r.doc_id for r in read_tokens(shards).orderBy("start").collect()] == [r.doc_id for r in docs.collect()]
+    plain, rows = Tokenizer.from_str(tokenizer), texts()
+    for key, found in look_up(shards, [0, 1, 7, 13, 999]).items():
+        assert len(found) == (0 if key == 999 else 2 - (key % 5 == 0))
+        assert all(ids.tolist() == [*plain.encode(rows[key] or "", add_special_tokens=False).ids, 2] for ids in found)
+
+
 def test_empty_table(spark, scratch, tokenizer):
     assert read_tokens(write_tokens(documents(spark).where("false"), f"file://{scratch}/none", tokenizer, 2)).count() == 0
 
