@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.llm.text import stored
@@ -13,6 +13,11 @@ BLOCKS = 1024
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def word_count(text_col: str) -> Column:
+    """Number of words between white space; a null text has none."""
+    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_order(name: str | None) -> tuple[bool, bytes]:
     """Sorts source names by code point, null last."""
     return name is None, (name or "").encode("utf-8", "surrogatepass")
@@ -112,7 +117,7 @@ def mix_sources(
         docs.select(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).cast("string").alias("source"),
-            F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            word_count(text_col).alias("size"),
             F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(BLOCKS)).cast("int").alias("block"),
         ),
         "mix-sizes",
@@ -156,33 +161,52 @@ def mix_sources(
     return sized, plan
 
 
-def mixed_documents(docs: DataFrame, shards: int = 16, seed: int = 17, **options) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, shuffled within shards.
+def draw_documents(docs: DataFrame, plan: DataFrame, seed: int = 17, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs``, each as often as the ``plan`` of mix_sources() takes it, shuffled within shards.
 
-    Keeps the columns of ``docs``. Rows are dealt to tasks by output shard, in random order there.
+    Keeps the columns of ``docs``. The rows come shard after shard, in random order within each; tasks take
+    ranges of that order, so their number follows ``spark.sql.shuffle.partitions`` and no shard must fit one.
     """
-    id_col, source_col = options.get("id_col", "doc_id"), options.get("source_col", "source")
-    _, plan = mix_sources(docs, shards=shards, seed=seed, **options)
     plan = plan.select(F.col("source").alias("__source"), F.col("block").alias("__block"), "copy", "shard")
     plan = stored(plan.toDF("__source", "__block", "__copy", "__shard"), "mix-plan")
     block = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(BLOCKS)).cast("int")
     names = docs.columns
+    order = ["__shard", "__order", "__nth"]  # rows that repeat an id can part between tasks
     return (
-        docs.join(plan, F.col(source_col).cast("string").eqNullSafe(F.col("__source")) & (block == F.col("__block")))
+        docs.withColumn("__nth", F.monotonically_increasing_id())
+        .join(plan, F.col(source_col).cast("string").eqNullSafe(F.col("__source")) & (block == F.col("__block")))
         .withColumn("__order", F.xxhash64(id_col, "__copy", F.lit(seed)))
-        .repartition("__shard", F.pmod("__order", F.lit(16)))
-        .sortWithinPartitions("__shard", "__order")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .select(*[F.col(f"`{c}`") for c in names])
     )
 
 
+def mixed_with_plan(docs: DataFrame, shards: int = 16, seed: int = 17, **options) -> tuple[DataFrame, DataFrame]:
+    """The mix of ``docs`` and, from mix_sources(), every document with its source's size and target."""
+    sized, plan = mix_sources(docs, shards=shards, seed=seed, **options)
+    return draw_documents(docs, plan, seed, options.get("id_col", "doc_id"), options.get("source_col", "source")), sized
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as it is taken, shuffled within shards."""
+    return mixed_with_plan(docs, **options)[0]
+
+
 def document_mix(spark, root: str) -> DataFrame:
-    """Mix of ``documents``: how many words of each document the mix takes, repeats counted."""
-    sized, plan = mix_sources(spark.read.parquet(f"{root}/documents.parquet"))
-    copies = plan.groupBy(F.col("source").alias("__source"), F.col("block").alias("__block")).agg(F.count("*").alias("copies"))
-    return sized.join(
-        copies, F.col("source").eqNullSafe(F.col("__source")) & (F.col("block") == F.col("__block")), "left"
-    ).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"), "source",
+    """Mix of ``documents``: how many words of each document the mix takes, repeats counted.
+
+    The words are counted in the rows of the mix. Rows that repeat an id and source share what was taken of
+    them by their sizes, since the mix takes them equally often.
+    """
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    mixed, sized = mixed_with_plan(docs)
+    drawn = stored(mixed.select("doc_id", "source", word_count("text").alias("words")), "mix-drawn")
+    same = F.struct("doc_id", "source", "words")
+    copies = drawn.groupBy(same.alias("drawn")).agg(F.sum("words").alias("taken"))
+    key = F.struct("doc_id", "source", F.col("size").alias("words"))
+    rows = sized.groupBy(key.alias("row")).agg(F.count("*").alias("n"))
+    each = rows.join(copies, F.col("row").eqNullSafe(F.col("drawn"))).select("row", F.expr("taken div n").alias("taken"))
+    return sized.join(each, key.eqNullSafe(F.col("row")), "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source"
     )

@@ -114,17 +114,13 @@ def shard_by_bytes(
 def document_shards(spark, root: str, shards: int = 8) -> DataFrame:
     """Byte-balanced shards of ``documents``: sizes, checksums, shard and slot of each document.
 
-    A null text has no bytes and counts as size 1. Only these small columns are exchanged; a job
-    that writes the shards joins them back by document.
+    A null text has no bytes and counts as size 1. The documents themselves are put into the shards; sizes and
+    checksums are taken from the texts found there.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = spark.read.parquet(f"{root}/documents.parquet").select(
-        "doc_id",
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.xxhash64("text").alias("copy_of"),
-    )
+    size = (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    rows = docs.withColumns({"size": size, "copy_of": F.xxhash64("text")})
     return shard_by_bytes(rows, "size", "copy_of", shards).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"),
-        F.lit(None).cast("int").alias("grown_shard"),
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"),
     )

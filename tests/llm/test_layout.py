@@ -1,11 +1,12 @@
+import re
 import zlib
 
 import numpy as np
 
-from reelgrid.llm.mixing import block_copies, mix_sources, mixed_documents, split_quotas, targets
-from reelgrid.llm.sharding import shard_by_bytes
+from reelgrid.llm.mixing import block_copies, document_mix, mix_sources, mixed_documents, split_quotas, targets
+from reelgrid.llm.sharding import document_shards, shard_by_bytes
 
-from .helpers import documents, passage, texts
+from .helpers import by_id, documents, passage, texts
 
 
 def sized(spark, rows):
@@ -95,3 +96,28 @@ def test_mix_of_odd_tables(spark):
     assert mixed_documents(docs).columns == docs.columns
     assert mixed_documents(docs.where("false")).count() == 0
     assert mixed_documents(documents(spark, [None, ""])).count() == 0
+
+
+def test_taken_words_are_those_of_the_mix(spark, scratch):
+    rows = texts() + [passage(i, 20 + i % 50) for i in range(300)]
+    docs = documents(spark, rows)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got, copies = by_id(document_mix(spark, scratch)), {}
+    for r in mixed_documents(spark.read.parquet(f"{scratch}/documents.parquet")).collect():
+        copies[r.doc_id] = copies.get(r.doc_id, 0) + 1
+    for i, text in enumerate(rows):
+        size = len(re.findall("[^\x20\x09-\x0d]+", text or ""))
+        assert (got[i]["size"], got[i]["taken"]) == (size, size * copies.get(i, 0))
+    assert 0 < sum(r["taken"] for r in got.values()) <= 1.05 * sum(r["size"] for r in got.values())
+
+
+def test_documents_in_shards_keep_their_texts(spark, scratch):
+    rows = texts()
+    documents(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    got = by_id(document_shards(spark, scratch, shards=3))
+    for i, text in enumerate(rows):
+        data = (text or "").encode()
+        assert (got[i]["size"], got[i]["text_crc32"], got[i]["law"]) == (len(data) + 1, zlib.crc32(data), "bytes")
+    for shard in {r["shard"] for r in got.values()}:
+        own = sorted(r["slot"] for r in got.values() if r["shard"] == shard)
+        assert own == list(range(len(own)))
