@@ -1,4 +1,5 @@
 import corpus_pipeline as pipeline
+from reelgrid.llm.text import stored
 
 from .helpers import documents, passage, texts
 
@@ -23,8 +24,10 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, scratch):
     assert set(ids) - {r.doc_id for r in clean.collect()} == {27}
     mixed = pipeline.mix(spark, clean, scratch)
     assert mixed.columns == columns and mixed.count() > 5
+    mixed = stored(mixed, "mixed")
     tokens = pipeline.write_token_shards(spark, mixed, scratch)
-    assert tokens.count() == mixed.count()
+    order = [r.doc_id for r in mixed.collect()]
+    assert [r.doc_id for r in tokens.orderBy("start").collect()] == order != sorted(order)
 
 
 def test_stages_take_an_empty_table(spark, scratch):
