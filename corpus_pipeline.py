@@ -29,7 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Repeated rows count as copies; null and empty texts form one group.
+    """
     keyed = docs.withColumn("__key", _key())
     groups = near_duplicates(keyed, id_col="__key")
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__key")).distinct()
@@ -37,7 +40,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item."""
+    """Drop documents that hold ten words in a row of a benchmark item; null and empty texts hold none."""
     keyed = docs.withColumn("__key", _key())
     found = find_benchmark_text(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), id_col="__key")
     leaks = found.where(F.size("items") > 0).select(F.col("doc_id").alias("__key")).distinct()
@@ -45,13 +48,19 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take each source to its target weight; documents of small heavy sources repeat."""
+    """Take each source to its target weight; documents of small heavy sources repeat.
+
+    Null and empty texts have no words and follow the other documents of their block.
+    """
     return mixed_documents(docs)
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Write the documents as token ids; returns each one's place, length and checksum."""
-    return tokenized(docs)
+    """Write the documents as token ids in the order of the mix; returns each one's place, length and checksum.
+
+    Null and empty texts become a single end token; repeated rows are written as often as they come.
+    """
+    return tokenized(docs, keep_order=True)
 
 
 STAGES = [
