@@ -1,4 +1,4 @@
-"""Language-model scores of documents from a weighted backoff automaton over word pairs."""
+"""Language-model scores of documents from a weighted backoff automaton over runs of up to three words."""
 
 from __future__ import annotations
 
@@ -13,26 +13,40 @@ from pyspark.sql import functions as F
 from reelgrid.llm.tally import PACKED, answers, dealt, summed, sums_of
 from reelgrid.llm.text import SPACED_WORDS, mix64, slices, task_count, utf8, words
 
-BLOCK_BYTES = 8 << 20  # text that a task scores at a time
-PRIOR = 500.0  # about the best on held-out documents of 5, 20, 100 and 500
+BLOCK_BYTES = 6 << 20  # text that a task scores at a time
+PRIORS = (500.0, 500.0)  # weight of the shorter history against one and two known words before
+NO_ARC = 1.0  # no log-probability is above 0
+WALK = 1 << 16  # tokens whose arcs are held as Python numbers at a time
 END = np.uint64(0xE4D0F7EC5)  # the token after each text's words; also the history of its first word
 
 
 def token_stream(texts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens of all texts, each text closed by END, and how many each text has."""
+    """Hashes (odd) of all tokens of all texts, each text closed by END, and how many each text has."""
     batches = texts.to_batches() if isinstance(texts, pa.Table) else [texts]
     parts, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for batch in slices(iter(batches), limit=2 << 20):
         own = words(*utf8(batch.column("text")), SPACED_WORDS)
         parts.append(np.insert(own.hashes, own.bounds[1:], END))
         counts.append(np.diff(own.bounds) + 1)
-    return np.concatenate(parts), np.concatenate(counts)
+    return np.concatenate(parts) | np.uint64(1), np.concatenate(counts)
 
 
-def pairs(tokens: np.ndarray) -> np.ndarray:
-    """A key for each token with the one before it. Texts end in END, so each begins after one."""
-    before = np.concatenate([[END], tokens[:-1]]) if len(tokens) else tokens
-    return mix64(before * np.uint64(0xD6E8FEB86659FD93) + tokens)
+def runs(tokens: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Keys of the runs of one, two and three tokens that end at each token, one after another.
+
+    A text begins after the end of another. Runs of three do not reach further back, so the first token of a
+    text has a run of its own that is never looked at. Keys of longer runs have 56 bits and are even: they are
+    never taken for single tokens, and their last byte costs nothing when packed.
+    """
+    def joined(before: np.ndarray) -> np.ndarray:
+        return mix64(before * np.uint64(0xD6E8FEB86659FD93) + tokens) & ~np.uint64(0xFF)
+
+    if not len(tokens):
+        return tokens
+    two = joined(np.concatenate([[END], tokens[:-1]]))
+    before = np.concatenate([[END], two[:-1]])
+    before[np.cumsum(n) - n] = END
+    return np.concatenate([tokens, two, joined(before + np.uint64(1))])
 
 
 @dataclass
@@ -71,41 +85,62 @@ def training_totals(docs: DataFrame, buckets: int) -> Totals:
 
 @dataclass
 class BackoffAutomaton:
-    """States are single words (and the root, which knows no history).
+    """The part of the model's automaton that a stream of texts can reach.
 
-    For each token of a stream: how often training has the token, the token before it, and both in a row.
-    A pair that training has is an arc of the earlier word's state. Any other token takes the failure
-    arc to the root, which has an arc for every known word and one for all others.
+    States are the runs of one or two tokens that training has, and the root, which knows no history. A run
+    with one more token is an arc, if training has it, to the state of its last two tokens. Every state has a
+    failure arc to the state of one token less. The root has an arc for every token, unknown ones too.
+
+    ``counts`` has three rows: how often training has the runs of one, two and three tokens that end at each
+    token of the stream; ``n`` is the number of tokens of each text.
     """
 
-    word: np.ndarray
-    history: np.ndarray
-    pair: np.ndarray
+    counts: np.ndarray
+    n: np.ndarray
     totals: Totals
-    prior: float
-
-    def root(self) -> np.ndarray:
-        return np.log10((self.word + 0.5) / (self.totals.tokens + 0.5 * (self.totals.distinct + 1)))
-
-    def walk(self) -> np.ndarray:
-        """The log10 probability that each step adds, left to right.
-
-        The state after a word depends on that word only, so all steps are taken at once.
-        """
-        root = self.root()
-        failure = np.log10(self.prior / (self.history + self.prior))
-        arc = np.log10((self.pair + self.prior * 10**root) / (self.history + self.prior))
-        return np.where(self.pair > 0, arc, failure + root)
-
-
-def score_texts(docs: DataFrame, train: Column, prior: float = PRIOR, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    priors: tuple[float, float]
+
+    def __post_init__(self) -> None:
+        one, two, three = self.counts
+        history = np.concatenate([[0.0], one[:-1]])[: len(one)]
+        history[np.cumsum(self.n) - self.n] = one[np.cumsum(self.n) - 1]  # every text begins after an end
+        longer = np.concatenate([[0.0], two[:-1]])[: len(two)]
+        root = (one + 0.5) / (self.totals.tokens + 0.5 * (self.totals.distinct + 1))
+        word = (two + self.priors[0] * root) / (history + self.priors[0])
+        pair = (three + self.priors[1] * word) / (longer + self.priors[1])
+        self.root = np.log10(root)
+        self.arcs = self.root, np.where(two > 0, np.log10(word), NO_ARC), np.where(three > 0, np.log10(pair), NO_ARC)
+        self.failures = np.log10(self.priors[0] / (history + self.priors[0])), np.log10(self.priors[1] / (longer + self.priors[1]))
+
+    def walk(self) -> list[float]:
+        """The log10 probability of each text, gathered in one pass from left to right."""
+        ends = np.zeros(len(self.root), bool)
+        ends[np.cumsum(self.n) - 1] = True
+        scores, score, state = [], 0.0, 1  # the state's number of tokens; a text begins in the state of an end
+        for at in range(0, len(ends), WALK):
+            part = slice(at, at + WALK)
+            arcs, failures = (zip(*(x[part].tolist() for x in rows)) for rows in (self.arcs, self.failures))
+            for arc, failure, known, end in zip(arcs, failures, (self.counts[0][part] > 0).tolist(), ends[part].tolist()):
+                while arc[state] == NO_ARC:
+                    state -= 1
+                    score += failure[state]
+                score += arc[state]
+                if end:
+                    scores.append(score)
+                    score, state = 0.0, 1
+                elif state < 2:
+                    state = state + 1 if known else 0
+        return scores
+
+
+def score_texts(docs: DataFrame, train: Column, priors: tuple[float, float] = PRIORS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text of ``docs`` with a model of the rows for which ``train`` holds.
 
     Tokens are the words between white space, A-Z in lower case, then one end. The probability of a word
-    after another is their count, smoothed by ``prior`` times the word's own probability. Counts cover all
-    training texts and are never cut off: blocks of documents send their distinct words and pairs to the
-    buckets that sum them, and get the sums back for the pairs they hold, as their part of the automaton.
-    Words and pairs are told apart by 64-bit hashes.
+    after two others is the count of the three, smoothed by ``priors[1]`` times its probability after one; that
+    is smoothed by ``priors[0]`` times the word's own. Counts cover all training texts and are never cut off:
+    blocks of documents send their distinct runs of up to three words to the buckets that sum them, and get the
+    sums back for the runs they hold, as their part of the automaton. Runs are told apart by hashes.
 
     Returns one row per row of ``docs``: ``doc_id, n_tokens, n_known`` (tokens that training has)
     ``, train_tokens, base_score`` (log10 probability by single words) ``, score`` (by the automaton). Null and
@@ -125,26 +160,23 @@ def score_texts(docs: DataFrame, train: Column, prior: float = PRIOR, id_col: st
     def ask(table: pa.Table) -> pa.Table:
         tokens, n = token_stream(table)
         learned = np.repeat(table["train"].to_numpy(), n)
-        keys, inverse = np.unique(np.concatenate([tokens, pairs(tokens)]), return_inverse=True)
-        counts = np.bincount(inverse, weights=np.concatenate([learned, learned]), minlength=len(keys))
+        keys, inverse = np.unique(runs(tokens, n), return_inverse=True)
+        counts = np.bincount(inverse, weights=np.tile(learned, 3), minlength=len(keys))
         return dealt(table["block"][0].as_py(), keys, counts, buckets)
 
     def score(table: pa.Table, answered: pa.Table) -> pa.Table:
         tokens, n = token_stream(table)
-        keys, inverse = np.unique(np.concatenate([tokens, pairs(tokens)]), return_inverse=True)
-        found = sums_of(answered, keys)[inverse].astype(np.float64)
-        word, pair = found[: len(tokens)], found[len(tokens) :]
-        starts = np.cumsum(n) - n
-        history = np.concatenate([[0.0], word[:-1]]) if len(word) else word
-        history[starts] = word[starts[0] + n[0] - 1] if len(n) else 0  # every text begins after an end
-        automaton = BackoffAutomaton(word, history, pair, totals, prior)
+        keys, inverse = np.unique(runs(tokens, n), return_inverse=True)
+        counts = sums_of(answered, keys)[inverse].astype(np.float64).reshape(3, -1)
+        automaton = BackoffAutomaton(counts, n, totals, priors)
 
         def text_sums(x: np.ndarray) -> pa.Array:
-            return pa.array(np.add.reduceat(x, starts))
+            return pa.array(np.add.reduceat(x, np.cumsum(n) - n) if len(n) else x)
 
         return pa.table({
-            "doc_id": table["doc_id"], "n_tokens": pa.array(n), "n_known": text_sums((word > 0).astype(np.int64)),
-            "train_tokens": pa.array(np.full(len(n), totals.tokens)), "base_score": text_sums(automaton.root()), "score": text_sums(automaton.walk()),
+            "doc_id": table["doc_id"], "n_tokens": pa.array(n), "n_known": text_sums((counts[0] > 0).astype(np.int64)),
+            "train_tokens": pa.array(np.full(len(n), totals.tokens)), "base_score": text_sums(automaton.root),
+            "score": pa.array(automaton.walk(), pa.float64()),
         })
 
     answered = answers(slim.groupBy("block").applyInArrow(ask, PACKED))

@@ -16,18 +16,21 @@ def split(text):
 
 def test_scores_equal_plain_counting(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(lm_scoring, "WALK", 1000)
     rows = texts() + [passage(i, 50, 30) for i in range(40)]
-    got = by_id(score_texts(documents(spark, rows), F.col("doc_id") % 3 != 1, prior=7))
+    got = by_id(score_texts(documents(spark, rows), F.col("doc_id") % 3 != 1, priors=(7, 3)))
     learned = [split(t) for i, t in enumerate(rows) if i % 3 != 1]
     one = Counter(w for ws in learned for w in ws)
     two = Counter(p for ws in learned for p in zip([None, *ws], ws))
+    three = Counter(t for ws in learned for t in zip([None, *ws], ws, ws[1:]))
     total, distinct = sum(one.values()), len(one)
     for i, text in enumerate(rows):
         words, base, score = split(text), 0.0, 0.0
-        for before, word in zip([None, *words], words):
+        for further, before, word in zip(["none", None, *words], [None, *words], words):
             p = (one[word] + 0.5) / (total + 0.5 * (distinct + 1))
             base += log10(p)
-            score += log10((two[before, word] + 7 * p) / (one[before] + 7))
+            after_one = (two[before, word] + 7 * p) / (one[before] + 7)
+            score += log10((three[further, before, word] + 3 * after_one) / (two[further, before] + 3))
         row = got[i]
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(words), sum(w in one for w in words), total)
         assert isclose(row["base_score"], base, rel_tol=1e-9) and isclose(row["score"], score, rel_tol=1e-9)
