@@ -14,7 +14,7 @@ from reelgrid.llm.tally import PACKED, answers, dealt, summed, sums_of
 from reelgrid.llm.text import SPACED_WORDS, mix64, slices, task_count, utf8, words
 
 BLOCK_BYTES = 6 << 20  # text that a task scores at a time
-PRIORS = (500.0, 500.0)  # weight of the shorter history against one and two known words before
+PRIORS = (500.0, 5.0)  # weight of the shorter history against one and two known words: about the best on held-out documents
 NO_ARC = 1.0  # no log-probability is above 0
 WALK = 1 << 16  # tokens whose arcs are held as Python numbers at a time
 END = np.uint64(0xE4D0F7EC5)  # the token after each text's words; also the history of its first word
