@@ -31,15 +31,17 @@ def token_stream(texts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(parts) | np.uint64(1), np.concatenate(counts)
 
 
-def runs(tokens: np.ndarray, n: np.ndarray) -> np.ndarray:
+def runs(tokens: np.ndarray, n: np.ndarray, bits: int = 56) -> np.ndarray:
     """Keys of the runs of one, two and three tokens that end at each token, one after another.
 
     A text begins after the end of another. Runs of three do not reach further back, so the first token of a
-    text has a run of its own that is never looked at. Keys of longer runs have 56 bits and are even: they are
-    never taken for single tokens, and their last byte costs nothing when packed.
+    text has a run of its own that is never looked at. Keys of longer runs have ``bits`` bits and are even: they
+    are never taken for single tokens, and the bits they lack cost nothing when packed.
     """
+    kept = np.uint64((1 << 64) - (1 << (64 - bits)))
+
     def joined(before: np.ndarray) -> np.ndarray:
-        return mix64(before * np.uint64(0xD6E8FEB86659FD93) + tokens) & ~np.uint64(0xFF)
+        return mix64(before * np.uint64(0xD6E8FEB86659FD93) + tokens) & kept
 
     if not len(tokens):
         return tokens
@@ -152,7 +154,8 @@ def score_texts(docs: DataFrame, train: Column, priors: tuple[float, float] = PR
     slim = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     size = slim.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks = max(int(size // BLOCK_BYTES) + 1, task_count(spark))
-    buckets = max(blocks // 4, 1)
+    buckets = max(blocks // 3, 1)
+    bits = min(56, int(size).bit_length() + 20)  # at any size, about one run in a million shares its key
     totals = training_totals(slim.where("train"), buckets)
     slim = slim.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
     kind = dict(slim.dtypes)["doc_id"]
@@ -160,13 +163,13 @@ def score_texts(docs: DataFrame, train: Column, priors: tuple[float, float] = PR
     def ask(table: pa.Table) -> pa.Table:
         tokens, n = token_stream(table)
         learned = np.repeat(table["train"].to_numpy(), n)
-        keys, inverse = np.unique(runs(tokens, n), return_inverse=True)
+        keys, inverse = np.unique(runs(tokens, n, bits), return_inverse=True)
         counts = np.bincount(inverse, weights=np.tile(learned, 3), minlength=len(keys))
         return dealt(table["block"][0].as_py(), keys, counts, buckets)
 
     def score(table: pa.Table, answered: pa.Table) -> pa.Table:
         tokens, n = token_stream(table)
-        keys, inverse = np.unique(runs(tokens, n), return_inverse=True)
+        keys, inverse = np.unique(runs(tokens, n, bits), return_inverse=True)
         counts = sums_of(answered, keys)[inverse].astype(np.float64).reshape(3, -1)
         automaton = BackoffAutomaton(counts, n, totals, priors)
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+RANGE_KEYS = 1 << 20  # keys that are sorted at a time
 PACKED = "bucket int, block int, keys binary, counts binary"
 
 
@@ -44,11 +45,21 @@ def dealt(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.
 
 def summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Total count of every key in a bucket's rows, row after row; first places of keys; ends of rows."""
-    keys = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
+    rows = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
     counts = np.concatenate([unpack(c, np.uint32) for c in table["counts"].to_pylist()])
-    _, first, inverse = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(inverse, weights=counts).astype(np.int64)
-    return totals[inverse], first, np.cumsum([len(k) for k in keys]).tolist()
+    ends = np.cumsum([len(k) for k in rows])
+    # Sorted range by range, since sorting needs several times the memory of the keys.
+    ranges, low, high = len(counts) // RANGE_KEYS + 1, min(int(k[0]) for k in rows), max(int(k[-1]) for k in rows)
+    edges = np.array([low + (high - low) * r // ranges for r in range(1, ranges)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(k, edges), len(k)] for k in rows]) + (ends - [len(k) for k in rows])[:, None]
+    keys, totals, firsts = np.concatenate(rows), np.empty(len(counts), np.int64), []
+    del rows
+    for r in range(ranges):
+        at = np.concatenate([np.arange(a, b) for a, b in cuts[:, r : r + 2].tolist()])
+        _, first, inverse = np.unique(keys[at], return_index=True, return_inverse=True)
+        totals[at] = np.bincount(inverse, weights=counts[at]).astype(np.int64)[inverse]
+        firsts.append(at[first])
+    return totals, np.concatenate(firsts), ends.tolist()
 
 
 def answers(asked: DataFrame) -> DataFrame:

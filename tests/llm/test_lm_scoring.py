@@ -2,9 +2,11 @@ import re
 from collections import Counter
 from math import isclose, log10
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from reelgrid.llm import lm_scoring
+from reelgrid.llm import lm_scoring, tally
 from reelgrid.llm.lm_scoring import score_texts
 
 from .helpers import by_id, documents, passage, texts
@@ -36,6 +38,20 @@ def test_scores_equal_plain_counting(spark, monkeypatch):
         assert isclose(row["base_score"], base, rel_tol=1e-9) and isclose(row["score"], score, rel_tol=1e-9)
 
 
+def test_sums_do_not_depend_on_how_keys_are_cut(monkeypatch):
+    monkeypatch.setattr(tally, "RANGE_KEYS", 50)
+    rng, want, rows = np.random.default_rng(3), Counter(), []
+    for block in range(5):
+        keys = np.unique(rng.integers(0, 300, 90).astype(np.uint64) << np.uint64(50))
+        counts = rng.integers(0, 9, len(keys))
+        want.update(dict(zip(keys.tolist(), counts.tolist())))
+        rows.append((keys, tally.dealt(block, keys, counts, 1)))
+    totals, first, ends = tally.summed(pa.concat_tables([t for _, t in rows]))
+    every = np.concatenate([k for k, _ in rows])
+    assert totals.tolist() == [want[k] for k in every.tolist()] and ends[-1] == len(every)
+    assert every[first].tolist() == sorted(want)
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     got = by_id(score_texts(documents(spark, ["a b", None]), F.lit(None).cast("boolean")))
     assert [got[i]["n_known"] for i in (0, 1)] == [0, 0] and got[1]["n_tokens"] == 1
