@@ -19,6 +19,7 @@ SIZES = (3, 4)
 WIDTH = 16
 SAMPLE = 600  # labelled documents of each language, at most about this many, that training reads
 UNKNOWN = "und"
+PIECE = 1 << 18  # subwords whose scores are held at a time
 
 #: Letters of A-Z in lower case and all bytes of non-ASCII characters stay; the rest becomes a space.
 LETTERS = np.full(256, 32, np.uint8)
@@ -62,12 +63,20 @@ class LanguageModel:
     sharpness: float  # calibrates the probabilities
     least: float  # texts whose best probability is lower are rejected
 
+    def _text_sums(self, buckets: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Each text's sum of its buckets' scores, a piece at a time, so that a very long text needs no more memory."""
+        sums = np.zeros((len(at) - 1, len(self.labels)))
+        for low in range(0, len(buckets), PIECE):
+            first, last = np.searchsorted(at, low, side="right") - 1, np.searchsorted(at, min(low + PIECE, len(buckets)))
+            sums[first:last] += np.add.reduceat(self.table[buckets[low : low + PIECE]], np.maximum(at[first:last] - low, 0), axis=0)
+        return sums
+
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Best language, its probability, and whether the text is accepted."""
         buckets, at, latin = subwords(texts)
         sums, n = 0, 0
         for own in buckets:
-            sums = sums + np.add.reduceat(self.table[own], at[:-1], axis=0)
+            sums = sums + self._text_sums(own, at)
             n = n + np.add.reduceat((own < BUCKETS).astype(np.int64), at[:-1])
         p = softmax(self.sharpness * (sums / np.maximum(n, 1)[:, None] + self.bias))
         best, score = p.argmax(axis=1), p.max(axis=1)

@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from reelgrid.llm import language_id
 from reelgrid.llm.language_id import identify_languages, train_language_model
 
 from .helpers import documents, texts
@@ -40,3 +42,14 @@ def test_odd_texts(spark):
     assert train_language_model(docs.where("false")) is None
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
     assert identify_languages(docs.where("false"), model).count() == 0
+
+
+def test_scores_do_not_depend_on_the_size_of_pieces(monkeypatch):
+    rng = np.random.default_rng(5)
+    table = rng.random((language_id.BUCKETS + 1, 3)).astype(np.float32)
+    model = language_id.LanguageModel(["a", "b", "c"], table, np.zeros(3), 1.0, 0.0)
+    buckets, at = rng.integers(0, language_id.BUCKETS, 1000), np.array([0, 2, 100, 103, 700, 1000])
+    whole = [table[buckets[a:b]].sum(axis=0) for a, b in zip(at, at[1:])]
+    for piece in (1, 7, 100, 5000):
+        monkeypatch.setattr(language_id, "PIECE", piece)
+        assert np.allclose(model._text_sums(buckets, at), whole, rtol=1e-4)
