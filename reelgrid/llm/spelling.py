@@ -130,7 +130,8 @@ def near_words(words: DataFrame) -> DataFrame:
     frames = words.mapInArrow(_frames(gram_dictionary(words)), "frame string, word string, n long")
     other = frames.select("frame", F.col("word").alias("near"), F.col("n").alias("near_n"))
     apart = (F.col("word") < F.col("near")) & (F.abs(F.length("word") - F.length("near")) <= 1)
-    pairs = frames.join(other, "frame").where(apart & (F.levenshtein("word", "near", 1) == 1))
+    # Spark takes the frames for as small as the words they come from, and would broadcast them.
+    pairs = frames.join(other.hint("merge"), "frame").where(apart & (F.levenshtein("word", "near", 1) == 1))
     pairs = pairs.select("word", "n", "near", "near_n").distinct()
     both = F.explode(F.array(F.struct("word", "n", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))))
     return pairs.select(both.alias("pair")).select("pair.*")
@@ -141,7 +142,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         on = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        new = stored(roots.join(on, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
+        new = stored(roots.join(on.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
         roots = new.select("word", "root")
         if new.where("moved").isEmpty():
             return roots
@@ -161,7 +162,7 @@ def spelling_variants(words: DataFrame, times: int = 5) -> DataFrame:
         .groupBy("word")
         .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form"))).alias("best"))
     )
-    found = words.join(best, "word", "left")
+    found = words.join(best.hint("merge"), "word", "left")
     usual = -F.col("best.less") >= times * F.col("n")
     found = stored(
         found.select(
@@ -170,7 +171,7 @@ def spelling_variants(words: DataFrame, times: int = 5) -> DataFrame:
         "forms",
     )
     roots = _roots(found.where("form is not null"))
-    return found.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return found.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def spelling_forms(docs: DataFrame) -> DataFrame:

@@ -77,3 +77,10 @@ def test_tables_without_words(spark):
     for docs in (documents(spark).where("false"), documents(spark, [None, "", "one two"])):
         assert spelling_forms(docs).count() == 0
     assert near_words(spark.createDataFrame([("single", 5)], "word string, n long")).count() == 0
+
+
+def test_words_are_compared_without_a_broadcast(spark):
+    # The words take little space, but the table of their frames is many times larger.
+    words = spark.createDataFrame([(w, 5) for w in made_up_words(3, 200)], "word string, n long")
+    plan = near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
