@@ -21,8 +21,8 @@ from reelgrid.sources.warehouse import RAW, Warehouse
 from reelgrid.streaming.state import BatchVersions
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, query_name: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(query_name)
+def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, query_name: str, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(query_name).outputMode(mode)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
@@ -123,38 +123,27 @@ def publish_movies(spark: SparkSession, wh: Warehouse, state_root: str, initial_
 # --- year-and-theme counts with retraction -----------------------------------------------
 
 MART_STATE_SCHEMA = "date bigint, theme string, cnt_movies bigint, sum_minute bigint, cnt_movies_w_length bigint"
-FILM_DELTA_SCHEMA = "id bigint, date bigint, minute bigint, sign int"
-FILM_STATE_SCHEMA = "n_rows long, date long, minute long"
 
 
-def _int_or_none(value):
-    return None if value is None or value != value else int(value)
+def film_count_deltas(rows: DataFrame) -> DataFrame:
+    """Signed changes ``id, date, minute, sign`` that each batch of the stream ``rows`` (id, date, minute) makes.
 
-
-def film_count_deltas(key, chunks, state):
-    """Per film id: fold this batch's rows into the id's state and emit signed deltas.
-
-    The state holds how many rows the id has had and, while that is one, the row's year and
-    length. A film counted before is retracted (sign -1) once a second row arrives; a film
-    whose first and only row arrives is added (sign +1). The group's rows are read in
-    chunks, so an id with very many rows never has to fit in memory at once.
+    A film whose first and only row arrives is added (sign 1); a film counted before is retracted (sign -1)
+    once more rows arrive. Each id's state is its number of rows, the sum of their batches' times, and its first and
+    last row by that time. These tell whether exactly one row came before the current batch, and which.
     """
-    import pandas as pd
-
-    n_old, d_old, m_old = state.get if state.exists else (0, None, None)
-    k, first = 0, None
-    for pdf in chunks:
-        if first is None and len(pdf):
-            first = (_int_or_none(pdf["date"].iat[0]), _int_or_none(pdf["minute"].iat[0]))
-        k += len(pdf)
-    n_new = n_old + k
-    # A group is only called when rows arrive, so n_new == 1 means this is the id's first row.
-    d_new, m_new = first if n_new == 1 else (None, None)
-    state.update((n_new, d_new, m_new))
-    if n_old == 1 and n_new != 1:
-        yield pd.DataFrame({"id": [key[0]], "date": [d_old], "minute": [m_old], "sign": [-1]})
-    elif n_new == 1:
-        yield pd.DataFrame({"id": [key[0]], "date": [d_new], "minute": [m_new], "sign": [1]})
+    # The time is the same for all rows of a batch, also when it is replayed.
+    rows, row = rows.withColumn("at", F.unix_millis(F.current_timestamp())), F.struct("at", "date", "minute")
+    films = rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("at").cast("decimal(18,0)")).alias("total"), F.min(row).alias("first"), F.max(row).alias("last"))
+    films = films.withColumn("now", F.unix_millis(F.current_timestamp()))
+    # The clock may have been set back, so an earlier batch can have the later time.
+    films = films.withColumn("earlier", F.when(F.col("first.at") != F.col("now"), F.col("first")).otherwise(F.col("last")))
+    current = (F.col("first.at") == F.col("now")) | (F.col("last.at") == F.col("now"))
+    others = F.col("total") - F.col("earlier.at") == (F.col("n") - 1) * F.col("now").cast("decimal(18,0)")
+    counted = (F.col("n") > 1) & current & (F.col("earlier.at") != F.col("now")) & others
+    sign = F.when(F.col("n") == 1, 1).when(counted, -1)
+    return films.select("id", "earlier.date", "earlier.minute", sign.alias("sign")).where("sign is not null")
 
 
 def start_year_theme_counts(
@@ -163,17 +152,13 @@ def start_year_theme_counts(
 ) -> StreamingQuery:
     """Maintain the flagship year-and-theme counts while RAW movies rows stream in.
 
-    Per-film state lives in Spark's state store (``applyInPandasWithState`` keyed by id,
-    checkpointed with the stream), so each batch touches only the ids it carries. The
+    Per-film state lives in Spark's state store (a streaming aggregate by id, checkpointed with the stream), so each batch touches only the ids it carries. The
     emitted deltas are joined to the static theme picks and summed into the mart, which is
     small (years x groups) and kept as per-batch committed versions for exactly-once replay.
     """
     versions = BatchVersions(state_root)
     picks = singles.select("id", "theme")
     rows = feed_stream(spark, landing, max_files, schema=RAW_MOVIES_SCHEMA).select("id", "date", "minute")
-    deltas = rows.groupBy("id").applyInPandasWithState(
-        film_count_deltas, FILM_DELTA_SCHEMA, FILM_STATE_SCHEMA, "append", "NoTimeout"
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -195,7 +180,7 @@ def start_year_theme_counts(
         versions.write(new_mart.coalesce(1), "mart", batch_id)
         versions.commit(s, batch_id)
 
-    return _start(deltas, handle, checkpoint, available_now, "year_theme_counts")
+    return _start(film_count_deltas(rows), handle, checkpoint, available_now, "year_theme_counts", "update")
 
 
 def current_year_theme_counts(spark: SparkSession, state_root: str) -> DataFrame:
