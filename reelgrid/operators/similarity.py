@@ -1,6 +1,6 @@
 """Near-duplicate detection of texts by word-shingle Jaccard similarity, at scale.
 
-1. Each text becomes its set of word 3-shingles (built-in array functions, no UDF).
+1. Each text becomes its set of word 3-shingles, kept as 64-bit hashes (built-in array functions, no UDF).
 2. Texts with identical shingle sets are collapsed to one set key, so exact copies cost
    one signature and their pairs come straight from the key (similarity 1).
 3. MinHash signatures (``bands * rows`` seeded 64-bit hashes, minimum over the set) are
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.operators.graph import connected_components
-from reelgrid.session import shared_root
+from reelgrid.session import written
 
 
 def words_of(text: Column) -> Column:
@@ -40,23 +40,24 @@ def shingles_of(words: Column, width: int = 3) -> Column:
 
 
 def word_shingles(df: DataFrame, key: str, text: str, width: int = 3) -> DataFrame:
-    """``(k, sh)``: the distinct word shingles of each text with at least ``width`` words."""
+    """``(k, sh)``: sorted 64-bit hashes of the distinct word shingles of each text with at least ``width`` words."""
     words = df.select(F.col(key).alias("k"), words_of(F.col(text)).alias("__words"))
-    return words.where(F.size("__words") >= width).select("k", shingles_of(F.col("__words"), width).alias("sh"))
+    return words.where(F.size("__words") >= width).select(
+        "k", F.array_sort(F.array_distinct(F.transform(shingles_of(F.col("__words"), width), lambda s: F.xxhash64(s)))).alias("sh"))
 
 
 def minhash_bands(sets: DataFrame, key: str, shingles: str, bands: int, rows: int) -> DataFrame:
-    """``(key, band, bkey)``: per set, ``bands`` band keys, each the hash of ``rows``
-    MinHash values. Shingles are exploded once and all minima are taken in one grouped
+    """``(key, bkey)``: per set, ``bands`` band keys, each the hash of the band's number and ``rows``
+    MinHash values. Hashed shingles are exploded once and all minima are taken in one grouped
     aggregate of 64-bit hashes, which combines map-side even for very long texts."""
-    exploded = sets.select(key, F.explode(shingles).alias("__s")).select(key, F.xxhash64("__s").alias("__h"))
+    exploded = sets.select(key, F.explode(shingles).alias("__h"))
     mins = exploded.groupBy(key).agg(
         *[F.min(F.xxhash64(F.lit(i), F.col("__h"))).alias(f"__m{i}") for i in range(bands * rows)]
     )
     keys = F.array(*[
         F.xxhash64(F.lit(b), *[F.col(f"__m{i}") for i in range(b * rows, (b + 1) * rows)]) for b in range(bands)
     ])
-    return mins.select(key, F.posexplode(keys).alias("band", "bkey"))
+    return mins.select(key, F.explode(keys).alias("bkey"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -69,15 +70,14 @@ def similar_sets(
 ) -> tuple[DataFrame, DataFrame]:
     """``(k, set_key)``: each key's shingle set, equal sets being one; and ``(sa, sb, similarity)``: the
     pairs of different sets with Jaccard similarity at least ``min_similarity``."""
-    shared_root(docs.sparkSession)
     sh = word_shingles(docs, key, text, width)
-    # Written once to the checkpoint folder: both the members and the sets read it.
-    sh = sh.withColumn("set_key", F.sha2(F.concat_ws("\n", F.array_sort("sh")), 256)).checkpoint(eager=True)
+    # Written once to the shared folder: both the members and the sets read it. Keys are 16 bytes, since each is sent once a band.
+    sh = written(sh.withColumn("set_key", F.unhex(F.md5(F.concat_ws(",", F.col("sh").cast("array<string>"))))), "shingles")
     members = sh.select("k", "set_key").distinct()
-    sets = sh.groupBy("set_key").agg(F.first("sh").alias("sh")).checkpoint(eager=True)
+    sets = written(sh.groupBy("set_key").agg(F.first("sh").alias("sh")), "shingle_sets")
     banded = minhash_bands(sets, "set_key", "sh", bands, rows)
     cand = (
-        banded.alias("x").join(banded.alias("y"), ["band", "bkey"])
+        banded.alias("x").join(banded.alias("y"), "bkey")
         .where(F.col("x.set_key") < F.col("y.set_key"))
         .select(F.col("x.set_key").alias("sa"), F.col("y.set_key").alias("sb")).distinct()
     )

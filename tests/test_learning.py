@@ -6,6 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from reelgrid.operators.similarity import word_shingles
 from reelgrid.plans import learning
 from reelgrid.plans.films import kept_films
 from reelgrid.sources.tables import load
@@ -86,3 +87,9 @@ def test_theme_group_suggestions_held_out_accuracy(spark):
     acc = scored.agg(F.avg(hit)).first()[0]
     n_groups = groups.select("theme_group").distinct().count()
     assert acc is not None and acc >= 3.0 / n_groups
+
+
+def test_shingles_are_kept_as_numbers(spark):
+    docs = spark.createDataFrame([(1, "One two  three FOUR"), (2, "one two")], "id long, text string")
+    found = word_shingles(docs, "id", "text")
+    assert dict(found.dtypes)["sh"] == "array<bigint>" and [(r.k, len(r.sh)) for r in found.collect()] == [(1, 2)]
