@@ -26,7 +26,7 @@ def single_spaced(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     keep = np.ones(len(data), bool)
     keep[1:] = ~(white[1:] & white[:-1])
     keep[at[:-1][at[:-1] < at[1:]]] = True
-    moved = np.concatenate([[0], np.cumsum(keep)])[at]
+    moved = np.cumsum([0, *(np.count_nonzero(keep[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist()))])
     return np.where(white, np.uint8(32), data)[keep], moved
 
 

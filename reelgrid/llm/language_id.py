@@ -19,6 +19,7 @@ SIZES = (3, 4)
 WIDTH = 16
 SAMPLE = 600  # labelled documents of each language, at most about this many, that training reads
 UNKNOWN = "und"
+SLICE = 1 << 20  # bytes of short texts that are read at a time
 PIECE = 1 << 18  # subwords whose scores are held at a time
 
 #: Letters of A-Z in lower case and all bytes of non-ASCII characters stay; the rest becomes a space.
@@ -186,7 +187,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, SLICE):
             n = batch.num_rows
             found = shared.value.predict(batch.column(text_col)) if shared.value else ([UNKNOWN] * n, [0.0] * n, [False] * n)
             added = [pa.array(x, kind) for x, kind in zip(found, new.values())]

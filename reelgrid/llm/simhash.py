@@ -14,33 +14,38 @@ from pyspark.sql import functions as F
 
 from reelgrid.llm.components import components
 from reelgrid.llm.exact_dedup import single_spaced
-from reelgrid.llm.text import LOWER, SPACED_WORDS, slices, stored, utf8, words
+from reelgrid.llm.text import LOWER, SPACED_WORDS, slices, stored, utf8, word_ranges
 
 SHINGLE = 4
 MOST_BITS = 4
 SEED = 42
+SLICE = 1 << 20  # bytes of short texts that are read at a time
+PIECE = 1 << 16  # shingles that are hashed at a time
 
 
-def fingerprint(text: bytes, starts: list[int], ends: list[int]) -> int:
+def fingerprint(text: memoryview, starts: np.ndarray, ends: np.ndarray) -> int:
     """64 bits, each set if it is set in over half of the XXH64 hashes of the given byte ranges."""
-    hashes = np.array([xxhash.xxh64_intdigest(text[a:b], SEED) for a, b in zip(starts, ends)], ">u8")
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes)).view(">u8")[0])
+    ones = np.zeros(64, np.int64)
+    for at in range(0, len(starts), PIECE):  # so that a very long text needs little more memory than its bytes
+        ranges = zip(starts[at : at + PIECE].tolist(), ends[at : at + PIECE].tolist())
+        hashes = np.array([xxhash.xxh64_intdigest(text[a:b], SEED) for a, b in ranges], ">u8")
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * ones > len(starts)).view(">u8")[0])
 
 
 def _fingerprints(shingle: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             data, at = single_spaced(*utf8(batch.column("text")))
-            data = LOWER[data]
-            own = words(data, at, SPACED_WORDS)
-            text, out = data.tobytes(), []
-            for lo, hi in zip(own.bounds[:-1].tolist(), own.bounds[1:].tolist()):
+            starts, ends = word_ranges(SPACED_WORDS[data], at)
+            bounds = np.searchsorted(starts, at).tolist()
+            text, out = memoryview(LOWER[data]), []
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
                 if lo == hi:
                     out.append(0)
                     continue
                 n = max(1, hi - lo - shingle + 1)
-                out.append(fingerprint(text, own.starts[lo : lo + n].tolist(), own.ends[hi - n : hi].tolist()))
+                out.append(fingerprint(text, starts[lo : lo + n], ends[hi - n : hi]))
             marks = pa.array(np.array(out, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), marks], ["doc_id", "fingerprint"])
 

@@ -127,12 +127,8 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix64((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(data: np.ndarray, at: np.ndarray, kinds: np.ndarray) -> Words:
-    """Words of the texts ``at`` in ``data``: runs of bytes that ``kinds`` does not map to 0."""
-    if not len(data):
-        none = np.zeros(0, np.int64)
-        return Words(none, none, np.zeros(0, np.uint64), np.zeros(len(at), np.int64))
-    data = kinds[data]
+def word_ranges(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of the texts ``at`` in ``data``: runs of bytes other than 0."""
     inside = data != 0
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -140,5 +136,14 @@ def words(data: np.ndarray, at: np.ndarray, kinds: np.ndarray) -> Words:
     full = at[:-1] < at[1:]  # words do not run from one text into the next
     first[at[:-1][full]] = inside[at[:-1][full]]
     last[at[1:][full] - 1] = inside[at[1:][full] - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words(data: np.ndarray, at: np.ndarray, kinds: np.ndarray) -> Words:
+    """Words of the texts ``at`` in ``data``: runs of bytes that ``kinds`` does not map to 0."""
+    if not len(data):
+        none = np.zeros(0, np.int64)
+        return Words(none, none, np.zeros(0, np.uint64), np.zeros(len(at), np.int64))
+    data = kinds[data]
+    starts, ends = word_ranges(data, at)
     return Words(starts, ends, range_hashes(data, starts, ends), np.searchsorted(starts, at))

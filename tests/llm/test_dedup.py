@@ -1,12 +1,14 @@
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from reelgrid.llm.chunking import least_cuts
 from reelgrid.llm.exact_dedup import exact_duplicates
-from reelgrid.llm.simhash import near_duplicates
+from reelgrid.llm.simhash import _fingerprints, near_duplicates
 from reelgrid.llm.substring_dedup import repeated_passages
 
 from .helpers import by_id, documents, passage, texts
@@ -109,3 +111,13 @@ def test_a_long_run_of_one_byte_is_one_chunk():
     data = np.frombuffer(b"x" * 50 + b" " * 3000 + b"y" * 50, np.uint8)
     starts, ends = least_cuts(data, np.array([0, len(data)]), 16)
     assert len(starts) < 12 and (starts[1:] == ends[:-1]).all()
+
+
+def test_fingerprints_take_little_memory():
+    text = "some words that come again and again " * 50_000  # made up, about 2 MB
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], ["doc_id", "text"])
+    tracemalloc.start()
+    (found,) = _fingerprints(4)(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 1 and peak < 25 * len(text)
