@@ -112,7 +112,10 @@ def pagerank(
     ``tol``; the remaining error is then about ``tol * d / (1 - d)`` relative (under
     1e-5 for the defaults). Returns ``item, score`` (scores sum to 1).
     """
-    nodes = _checkpoint(members.select("item").distinct())
+    # Rounds send an edge's two ends each time, so items are numbered first.
+    names = _checkpoint(members.select("item").distinct().withColumn("node", F.monotonically_increasing_id()))
+    members = members.join(names, "item").select("grp", F.col("node").alias("item"))
+    nodes = names.select(F.col("node").alias("item"))
     edges = _checkpoint(distinct_neighbours(members))
     degree = _checkpoint(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
     # Each edge carries the share 1/deg(src) of its source's score it passes on.
@@ -147,4 +150,5 @@ def pagerank(
         if delta is None or delta < tol:
             break
     isolated = nodes.join(ranks.select("item"), "item", "left_anti").withColumn("score", F.lit(c))
-    return ranks.select("item", F.col("r").alias("score")).unionByName(isolated)
+    scores = ranks.select("item", F.col("r").alias("score")).unionByName(isolated).withColumnRenamed("item", "node")
+    return names.join(scores, "node").select("item", "score")
