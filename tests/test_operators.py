@@ -7,6 +7,9 @@ from hypothesis import strategies as st
 
 from reelgrid.operators.relational import drop_repeated_keys, pick_one_per_key
 from reelgrid.session import shared_root
+from reelgrid.operators.relational import row_differences
+from reelgrid.operators.similarity import minhash_bands
+from reelgrid.plans import films
 
 keys = st.one_of(st.none(), st.integers(min_value=-3, max_value=5))
 rows = st.lists(st.tuples(keys, st.sampled_from(["a", "b", "", "c", "B"])), max_size=25)
@@ -45,3 +48,18 @@ def test_pick_is_roughly_uniform_over_seeds(spark):
         picks[pick_one_per_key(df, "k", "v", seed=seed).first().v] += 1
     assert set(picks) == {"Action", "Comedy", "Other"}
     assert all(20 <= n <= 60 for n in picks.values())
+
+
+def test_row_differences_counts_copies_and_tells_nulls_apart(spark):
+    schema = "a string, b string, c double"
+    before = spark.createDataFrame([("x", None, 0.0), ("same", "s", 1.5), ("same", "s", 1.5), ("same", "s", 1.5)], schema)
+    after = spark.createDataFrame([(None, "x", 0.0), ("same", "s", 1.5), ("new", "n", None)], schema)
+    assert tuple(row_differences(before, after).first()) == (4, 3, 3, 2)
+    assert tuple(row_differences(before, before).first()) == (4, 4, 0, 0)
+    assert tuple(row_differences(before.limit(0), after).first()) == (0, 3, 0, 3)
+
+
+def test_row_differences_exchanges_no_texts(spark):
+    rows = spark.createDataFrame([(1, "text")], "id int, name string")
+    plan = row_differences(rows, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert all("name" not in line for line in plan.splitlines() if "Aggregate" in line)
