@@ -175,3 +175,10 @@ def test_seed_load_keeps_values(spark, sf001, scratch):
     loaded = refresh.seed_load(spark, Warehouse(spark, f"{scratch}/wh"), f"{scratch}/seed")
     assert loaded.columns == ["theme", "theme_group"]
     assert_same_rows(loaded, groups.collect(), "seed")
+
+
+def test_every_member_has_a_task_of_its_own(spark, scratch):
+    names = [f"t{i}.csv" for i in range(12)]
+    path = _archive(scratch, {name: "id\n1\n" for name in names})
+    found = extract_members(spark, [path], names, f"{scratch}/out").withColumn("task", F.spark_partition_id()).collect()
+    assert [r.member for r in sorted(found, key=lambda r: r.task)] == names and len({r.task for r in found}) == 12
