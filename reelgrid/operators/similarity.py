@@ -13,8 +13,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelgrid.operators.graph import connected_components
 from reelgrid.session import written
@@ -46,18 +51,34 @@ def word_shingles(df: DataFrame, key: str, text: str, width: int = 3) -> DataFra
         "k", F.array_sort(F.array_distinct(F.transform(shingles_of(F.col("__words"), width), lambda s: F.xxhash64(s)))).alias("sh"))
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
 def minhash_bands(sets: DataFrame, key: str, shingles: str, bands: int, rows: int) -> DataFrame:
-    """``(key, bkey)``: per set, ``bands`` band keys, each the hash of the band's number and ``rows``
-    MinHash values. Hashed shingles are exploded once and all minima are taken in one grouped
-    aggregate of 64-bit hashes, which combines map-side even for very long texts."""
-    exploded = sets.select(key, F.explode(shingles).alias("__h"))
-    mins = exploded.groupBy(key).agg(
-        *[F.min(F.xxhash64(F.lit(i), F.col("__h"))).alias(f"__m{i}") for i in range(bands * rows)]
-    )
-    keys = F.array(*[
-        F.xxhash64(F.lit(b), *[F.col(f"__m{i}") for i in range(b * rows, (b + 1) * rows)]) for b in range(bands)
-    ])
-    return mins.select(key, F.explode(keys).alias("bkey"))
+    """``(key, bkey)``: per set, ``bands`` band keys, each a hash of the band's number and ``rows``
+    MinHash values. A set is one row, so its minima are taken where it is read, and only band keys are exchanged."""
+    factors = _mixed(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lists = batch.column(1)
+            hashes = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            starts = np.cumsum([0, *lists.value_lengths().to_numpy()[:-1]])
+            keys = np.empty((batch.num_rows, bands), np.uint64)
+            for band in range(bands):
+                found = np.full(batch.num_rows, band, np.uint64)
+                for factor in factors[band * rows:(band + 1) * rows]:
+                    found = _mixed(found ^ np.minimum.reduceat(_mixed(hashes * factor), starts))
+                keys[:, band] = found
+            owners = batch.column(0).take(pa.array(np.repeat(np.arange(batch.num_rows), bands)))
+            yield pa.RecordBatch.from_arrays([owners, pa.array(keys.ravel().view(np.int64))], [key, "bkey"])
+
+    schema = T.StructType([sets.schema[key], T.StructField("bkey", T.LongType())])
+    return sets.where(F.size(shingles) > 0).select(key, shingles).mapInArrow(run, schema)
 
 
 def jaccard(a: Column, b: Column) -> Column:

@@ -63,3 +63,13 @@ def test_row_differences_exchanges_no_texts(spark):
     rows = spark.createDataFrame([(1, "text")], "id int, name string")
     plan = row_differences(rows, rows)._jdf.queryExecution().optimizedPlan().toString()
     assert all("name" not in line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_min_hashes_need_no_exchange(spark):
+    sets = spark.createDataFrame([(1, [5, 7, 9]), (2, [5, 7, 9]), (3, [-4]), (4, [])], "k int, sh array<bigint>")
+    bands = minhash_bands(sets, "k", "sh", 4, 2)
+    assert "Exchange" not in bands._jdf.queryExecution().executedPlan().toString()
+    keys = {}
+    for row in bands.collect():
+        keys.setdefault(row.k, []).append(row.bkey)
+    assert keys[1] == keys[2] and len(set(keys[1])) == 4 and set(keys) == {1, 2, 3} and not set(keys[1]) & set(keys[3])
