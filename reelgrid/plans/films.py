@@ -26,20 +26,26 @@ def kept_films(spark: SparkSession, root: str) -> DataFrame:
 
 # --- fact counts -------------------------------------------------------------------------
 
+#: Rows of the fact tables that one task makes distinct.
+ROWS_PER_TASK = 500_000
+
+
 def film_fact_counts(films: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
     """Per kept film: distinct rows of each fact table carrying its id (0 when none).
 
-    Each table is reduced to its distinct rows, tagged and unioned into one (id, tag)
-    stream, and counted per id with one conditional count per table: one aggregation
-    instead of eight joins.
+    The tables' rows become one stream of (id, table, other columns as text), made distinct once and counted
+    per id with one conditional count per table. They are dealt out by their values to tasks of about
+    ``ROWS_PER_TASK`` rows before any are collected, so that a task's memory does not grow with the tables.
     """
     tags = list(facts)
     tagged = None
     for i, name in enumerate(tags):
         df = facts[name]
-        part = df.where(F.col("id").isNotNull()).distinct().select("id", F.lit(i).alias("tag"))
+        values = F.array(*[F.col(c).cast("string") for c in df.columns if c != "id"])
+        part = df.where(F.col("id").isNotNull()).select("id", F.lit(i).alias("tag"), values.alias("values"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    counts = tagged.groupBy("id").agg(
+    tasks = sum(df.count() for df in facts.values()) // ROWS_PER_TASK + 1
+    counts = tagged.repartition(tasks, "id", "tag", "values").distinct().groupBy("id").agg(
         *[F.count_if(F.col("tag") == i).alias(f"n_{name}") for i, name in enumerate(tags)]
     )
     out = films.select("id").join(counts, "id", "left")

@@ -73,3 +73,13 @@ def test_min_hashes_need_no_exchange(spark):
     for row in bands.collect():
         keys.setdefault(row.k, []).append(row.bkey)
     assert keys[1] == keys[2] and len(set(keys[1])) == 4 and set(keys) == {1, 2, 3} and not set(keys[1]) & set(keys[3])
+
+
+def test_fact_counts_dealt_out_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(films, "ROWS_PER_TASK", 2)
+    facts = {
+        "genres": spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, ""), (None, "a"), (9, "a")], "id bigint, genre string"),
+        "crew": spark.createDataFrame([(1, "Director", "a"), (1, "Writer", "a"), (2, "a", None), (2, None, "a")], "id bigint, role string, name string"),
+    }
+    found = films.film_fact_counts(spark.createDataFrame([(1,), (2,), (3,)], "id bigint"), facts)
+    assert {tuple(r) for r in found.collect()} == {(1, 3, 2), (2, 0, 2), (3, 0, 0)}
