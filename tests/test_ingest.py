@@ -1,11 +1,14 @@
 """CSV ingest, zip members, the lake catalog and the warehouse loads."""
 
 import os
+import threading
 import zipfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelgrid.functions.casts import ARCHIVE_NULL_TOKENS, strict_date, strict_integer
 from reelgrid.plans import refresh
 from reelgrid.schemas import MOVIES, CATALOGUE
 from reelgrid.sources.archive import extract_members, safe_member_name
@@ -50,6 +53,18 @@ def test_csv_failures(spark, scratch, bad):
         _ingest(spark, _write(f"{scratch}/bad.csv", bad))
 
 
+def test_only_exact_numbers_and_dates_are_converted(spark):
+    # Made-up field texts, right and wrong.
+    numbers = {"7": 7, "-12": -12, "007": 7, "95.0": 95, "-0": 0, "": None, "NA": None, "+5": "bad", " 5": "bad", "90.5": "bad", "3000000000": "bad", "1e3": "bad"}
+    dates = {"2020-02-29": date(2020, 2, 29), "0001-01-01": date(1, 1, 1), "1582-10-10": date(1582, 10, 10), "NA": None,
+             "2021-02-29": "bad", "0000-01-01": "bad", "2020-1-1": "bad", "2020": "bad", "2020-01-01T00:00:00": "bad", " 2020-01-01": "bad"}
+    for cast, texts in ((lambda t: strict_integer(t, "int", ARCHIVE_NULL_TOKENS), numbers), (lambda t: strict_date(t, ARCHIVE_NULL_TOKENS), dates)):
+        value, ok = cast(F.col("text"))
+        rows = spark.createDataFrame([(t,) for t in (*texts, None)], "text string").select("text", value.alias("value"), ok.alias("ok")).collect()
+        assert {r.text: r.value if r.ok else "bad" for r in rows} == {**texts, None: None}
+        assert all(r.ok is not None and (r.ok or r.value is None) for r in rows)
+
+
 def test_member_names_are_checked():
     assert safe_member_name("movies.csv") == "movies.csv"
     for bad in ("../x.csv", "/etc/passwd", "a/../../x", "c:\\x.csv"):
@@ -145,6 +160,20 @@ def test_ingest_publish_and_discover(spark, sf001, scratch):
     assert all(r.missing_in_raw == 0 and r.extra_in_raw == 0 and r.lake_rows == r.raw_rows for r in recon)
 
 
+def test_tables_are_published_side_by_side(spark, sf001, scratch, monkeypatch):
+    both, real = threading.Barrier(2, timeout=60), refresh.widen
+
+    def meeting(df):
+        both.wait()  # fails unless another table is being loaded at the same time
+        return real(df)
+
+    monkeypatch.setattr(refresh, "widen", meeting)
+    paths = refresh.catalogue_paths(sf001, ("studios", "themes"))
+    found = refresh.publish_tables(spark, Warehouse(spark, scratch), paths).collect()
+    assert [(r.table_name, r.column_name) for r in found] == [
+        ("studios", "id"), ("studios", "studio"), ("themes", "id"), ("themes", "theme")]
+
+
 def test_reconciliation_counts_multiset_differences(spark, sf001, scratch):
     wh = Warehouse(spark, scratch)
     paths = {"studios": f"{sf001}/studios.parquet"}
